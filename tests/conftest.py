@@ -40,4 +40,4 @@ def tmp_dir():
 def rows(df, *cols):
     """Sorted list of tuples of the selected columns."""
     sel = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in sel.collect())
+    return sorted((tuple(r) for r in sel.collect()), key=repr)
