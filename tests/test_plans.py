@@ -37,8 +37,8 @@ def test_plan_has_no_slow_operators(spark, sf001, job):
 
 
 def test_period_filters_reach_the_scan(spark, sf001):
-    df = operations.overloaded_servers_job(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = plan_text(operations.overloaded_servers_job(spark, sf001))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed and "GreaterThan(cpu," in pushed
 
