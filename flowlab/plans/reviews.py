@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import top_k
-from flowlab.operators.pairs import pair_counts
+from flowlab.operators.pairs import pair_counts, top_pair_counts
 from flowlab.sources.sinks import write_lines
 from flowlab.sources.tables import read_table
 
@@ -30,7 +30,12 @@ def basket_pair_counts(baskets: DataFrame, user: str = "user_id", item: str = "p
 
 
 def top_basket_pairs(baskets: DataFrame, k: int = 100, user: str = "user_id", item: str = "product_id") -> DataFrame:
-    """The ``k`` pairs with the highest n; ties broken by the text "a,b" descending."""
+    """The ``k`` pairs with the highest n; ties broken by the text "a,b" descending.
+
+    Repeat reviews make the weights large (one reviewer may repeat a product
+    dozens of times), which makes the pruning bound of ``top_pair_counts``
+    loose, so all pairs are counted and each task keeps only its best k.
+    """
     pairs = basket_pair_counts(baskets, user, item)
     return top_k(pairs, k, [F.desc("n"), F.desc(F.concat_ws(",", "a", "b"))])
 
@@ -65,8 +70,12 @@ def co_reviewed_pairs(reviews: DataFrame, more_than: int = 1) -> DataFrame:
 
 
 def top_co_reviewed_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` pairs with the most common reviewers (before any threshold): n desc, then a, b."""
-    return top_k(co_reviewers(reviews, 1), k, [F.desc("n"), F.asc("a"), F.asc("b")])
+    """The ``k`` pairs with the most common reviewers (before any threshold): n desc, then a, b.
+
+    Products reviewed by fewer users than the k-th best pair count are removed before pairing (exactly).
+    """
+    members = reviews.select("user_id", "product_id").distinct()
+    return top_pair_counts(members, "user_id", "product_id", k, [F.desc("n"), F.asc("a"), F.asc("b")])
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:

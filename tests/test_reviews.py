@@ -75,3 +75,23 @@ def test_pair_lists_are_ordered(spark, sf001):
     assert ns == sorted(ns, reverse=True)
     top = [(-x.n, x.a, x.b) for x in r.top_co_reviewed_pairs_job(spark, sf001).collect()]
     assert top == sorted(top)
+
+
+def test_pruned_top_pairs_equal_unpruned(spark):
+    rng = random.Random(11)
+    # Skewed made-up baskets: a few popular products, a long tail, one very large basket.
+    data = [(f"u{i}", f"p{min(int(rng.paretovariate(1.2)), 400)}") for i in range(300) for _ in range(rng.randrange(1, 7))]
+    data += [("hot", f"p{rng.randrange(500)}") for _ in range(600)]
+    df = spark.createDataFrame(data, "user_id string, product_id string")
+    counts = r.basket_counts(df)
+    from pyspark.sql import functions as F
+
+    from flowlab.operators.aggregates import top_k
+    from flowlab.operators.pairs import top_pair_counts
+
+    for k in (1, 5, 40, 100000):
+        for probe in (1, 3, 50):
+            order = [F.desc("n"), F.desc(F.concat_ws(",", "a", "b"))]
+            full = top_k(pair_counts(counts, "user_id", "product_id", "c"), k, order)
+            pruned = top_pair_counts(counts, "user_id", "product_id", k, order, weight="c", probe_items=probe)
+            assert [tuple(x) for x in pruned.collect()] == [tuple(x) for x in full.collect()]
