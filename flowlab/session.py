@@ -7,12 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the analytics rely on: UTC for every date and hour, adaptive
-# execution for skewed keys and partition coalescing, no web UI.
+# execution for skewed keys and partition coalescing, streaming state kept in
+# RocksDB (it spills to local disk and checkpoints only its changes, so large
+# window state does not live on the JVM heap), no web UI.  Set the number of
+# shuffle partitions for the cluster; adaptive execution coalesces small ones.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
