@@ -96,11 +96,21 @@ def write_station_availability(
     paths = {"slots": f"{out}/slots", "top_slots": f"{out}/top_slots", "report": f"{out}/report"}
     write_table(slot_criticality(readings), paths["slots"])
     slots = spark.read.parquet(paths["slots"])
-    write_lines(most_critical_slot(slots, threshold), paths["top_slots"], ["station", "dayofweek", "hour", "criticality"])
-    write_csv(critical_slot_report(slots, stations, threshold).coalesce(1), paths["report"])
+    write_top_slots(most_critical_slot(slots, threshold), paths["top_slots"])
+    write_critical_slot_report(critical_slot_report(slots, stations, threshold), paths["report"])
     return paths
 
 
+def write_top_slots(top: DataFrame, path: str) -> None:
+    """``station TAB dayofweek TAB hour TAB criticality`` lines, one per station."""
+    write_lines(top, path, ["station", "dayofweek", "hour", "criticality"])
+
+
+def write_critical_slot_report(report: DataFrame, path: str) -> None:
+    """The sorted report as CSV files with a header; part files follow the sort order."""
+    write_csv(report, path)
+
+
 # Points of interest: (city, country, category, subcategory).
 
 

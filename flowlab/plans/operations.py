@@ -16,6 +16,7 @@ from flowlab.functions.time import between_days, in_month, in_years
 from flowlab.operators.aggregates import count_when, exceeds_share, top_k
 from flowlab.operators.dimensions import attach_activity
 from flowlab.session import use_utc
+from flowlab.sources.sinks import write_lines
 from flowlab.sources.tables import read_table
 
 # --- performance samples ---------------------------------------------------
@@ -296,6 +297,24 @@ def faulty_robots_per_plant(plants: DataFrame, robots: DataFrame, failures: Data
     )
 
 
+# --- writers -------------------------------------------------------------------------
+
+
+def write_overloaded_servers(servers: DataFrame, path: str) -> None:
+    """One vsid per text line."""
+    write_lines(servers, path, ["vsid"])
+
+
+def write_busy_server_hours(hours: DataFrame, path: str) -> None:
+    """``vsid TAB hour`` lines."""
+    write_lines(hours, path, ["vsid", "hour"])
+
+
+def write_most_patched_os(os_name: DataFrame, path: str) -> None:
+    """The single operating system name as one text line (no line when the range has no patch)."""
+    write_lines(os_name.coalesce(1), path, ["os"])
+
+
 # --- jobs over a data folder -------------------------------------------------------
 
 

@@ -105,6 +105,11 @@ def near_max_words(word_freq: DataFrame, prefix: str = "ho", ratio: float = 0.8)
     return matching.filter(exceeds_share(F.col("freq"), top, ratio)).select("word")
 
 
+def write_words(words_df: DataFrame, path: str) -> None:
+    """One selected word per text line."""
+    write_lines(words_df, path, ["word"])
+
+
 def count_words(words_df: DataFrame) -> DataFrame:
     """One row: the number of selected words."""
     return words_df.agg(F.count("*").alias("n"))
