@@ -32,17 +32,6 @@ def lines(text: str | Column) -> Column:
     return F.split(_col(text), LINE_BREAK)
 
 
-def adjacent_pairs(tokens: str | Column) -> Column:
-    """Array of ``struct(w1, w2)`` for each pair of adjacent tokens; empty below two tokens."""
-    arr = _col(tokens)
-    tail = F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0)))
-    return F.zip_with(
-        F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))),
-        tail,
-        lambda a, b: F.struct(a.alias("w1"), b.alias("w2")),
-    )
-
-
 def hashtags(text: str | Column) -> Column:
     """Lower-cased tokens that start with '#'.  Trailing punctuation and a bare '#' are kept."""
     return F.transform(

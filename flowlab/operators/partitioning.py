@@ -1,0 +1,19 @@
+"""Spreading small inputs over the cluster before expensive per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks if its scan yields fewer.
+
+    A large input already arrives in many splits and is returned unchanged (no
+    shuffle).  A small file with one row group arrives as a single split;
+    spreading it lets CPU-heavy steps such as tokenising long texts use every
+    core.  The default target is the context's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

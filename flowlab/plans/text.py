@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowlab.functions.text import adjacent_pairs, lines, words
+from flowlab.functions.text import lines, words
 from flowlab.operators.aggregates import exceeds_share
 from flowlab.operators.filters import counted_filter, filter_counts
+from flowlab.operators.partitioning import spread
 from flowlab.session import new_work_dir
 from flowlab.sources.sinks import write_lines
 from flowlab.sources.tables import read_table
@@ -23,14 +24,21 @@ WORD_FREQ_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struct
 
 def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     """(word, n): occurrences of every lower-cased token."""
-    return texts.select(F.explode(words(column)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    tokens = spread(texts.select(column)).select(F.explode(words(column)).alias("word"))
+    return tokens.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def bigram_count(texts: DataFrame, column: str = "text") -> DataFrame:
-    """(w1, w2, n): occurrences of every ordered pair of adjacent tokens within a line."""
-    per_line = texts.select(F.explode(lines(column)).alias("_line"))
-    pairs = per_line.select(F.explode(adjacent_pairs(words("_line"))).alias("_p"))
-    return pairs.groupBy(F.col("_p.w1").alias("w1"), F.col("_p.w2").alias("w2")).agg(F.count("*").alias("n"))
+    """(w1, w2, n): occurrences of every ordered pair of adjacent tokens within a line.
+
+    Each line's tokens are computed once; every token but the last is paired
+    with the token after it.
+    """
+    per_line = spread(texts.select(column)).select(F.explode(lines(column)).alias("_line"))
+    tokens = per_line.select(words("_line").alias("_t"))
+    firsts = tokens.select("_t", F.posexplode("_t").alias("_i", "w1")).filter(F.col("_i") + 1 < F.size("_t"))
+    pairs = firsts.select("w1", F.element_at("_t", F.col("_i") + 2).alias("w2"))
+    return pairs.groupBy("w1", "w2").agg(F.count("*").alias("n"))
 
 
 def write_word_count(counts: DataFrame, path: str) -> None:
