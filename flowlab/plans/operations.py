@@ -245,7 +245,8 @@ def leading_continent(data_centers: DataFrame, energy: DataFrame, year: int = 20
 
     Continents without readings in the year are left out; centres without
     readings still count in their continent's divisor.  Empty when no
-    continent holds both maxima.  ``data_centers`` is a small dimension.
+    continent holds both maxima; if several hold both, the first name in
+    binary order is returned.  ``data_centers`` is a small dimension.
     """
     per_centre = (
         energy.filter(in_years(energy, "date", year))
@@ -262,7 +263,8 @@ def leading_continent(data_centers: DataFrame, energy: DataFrame, year: int = 20
     )
     best_c = per_continent.select(F.max("_c")).scalar()
     best_mean = per_continent.select(F.max("_mean")).scalar()
-    return per_continent.filter((F.col("_c") == best_c) & (F.col("_mean") == best_mean)).select("continent")
+    leaders = per_continent.filter((F.col("_c") == best_c) & (F.col("_mean") == best_mean))
+    return top_k(leaders, 1, [F.asc("continent")]).select("continent")
 
 
 # --- robots --------------------------------------------------------------------
@@ -500,4 +502,5 @@ c AS (
   FROM data_centers d LEFT JOIN e ON d.dc_id = e.dc_id GROUP BY d.continent),
 k AS (SELECT continent, c, total / c AS mean FROM c WHERE r > 0)
 SELECT continent FROM k WHERE c = (SELECT max(c) FROM k) AND mean = (SELECT max(mean) FROM k)
+ORDER BY continent LIMIT 1
 """

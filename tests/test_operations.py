@@ -147,3 +147,12 @@ def test_operations_match_sql(spark, sf001):
         (o.leading_continent_job, o.LEADING_CONTINENT_SQL),
     ]:
         assert spark_rows(job(spark, sf001)) == duck_rows(sf001, sql), job.__name__
+
+
+def test_leading_continent_tie_gives_one_row(spark):
+    centres = spark.createDataFrame(
+        [("A1", None, "c", "x", "Europe"), ("B1", None, "c", "x", "Asia")],
+        "dc_id string, company_id string, city string, country string, continent string",
+    )
+    energy = spark.createDataFrame([("A1", d("2021-01-01"), 100), ("B1", d("2021-01-01"), 100)], ENERGY)
+    assert rows(o.leading_continent(centres, energy)) == [("Asia",)]
