@@ -102,7 +102,7 @@ def test_labels_match_sql(spark, sf001):
 
 
 def murmur3_32(data: bytes, seed: int) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed 32-bit integer."""
+    """Plain-Python MurmurHash3 x86 32-bit, as a signed 32-bit integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed & mask
     def rotl(x: int, r: int) -> int:

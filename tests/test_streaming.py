@@ -17,7 +17,7 @@ def test_hashtags_keep_punctuation_and_repeats(spark):
     assert all((r[1] - r[0]).total_seconds() == 30 for r in got)
 
 
-def _write_rounds(spark, df, folder, parts):
+def _write_parts(spark, df, folder, parts):
     staged = folder + "/staged"
     df.repartitionByRange(parts, "ts").write.parquet(staged)
     return sorted(os.path.join(staged, f) for f in os.listdir(staged) if f.endswith(".parquet"))
@@ -31,7 +31,7 @@ def _deliver(files, watched):
 
 def test_stream_equals_batch_and_restart_counts_once(spark, tmp_dir, sf001):
     tweets = spark.read.parquet(sf001 + "/tweets.parquet")
-    files = _write_rounds(spark, tweets, tmp_dir, 4)
+    files = _write_parts(spark, tweets, tmp_dir, 4)
     watched = tmp_dir + "/watched"
     _deliver(files[:2], watched)
     first = hashtags.hashtag_counts_run(spark, watched, tmp_dir + "/job")
@@ -75,7 +75,7 @@ def test_watermark_drops_only_late_tweets(spark, tmp_dir):
 
 def test_live_slots_restart_equals_batch(spark, tmp_dir, sf001):
     readings = spark.read.parquet(sf001 + "/station_readings.parquet")
-    files = _write_rounds(spark, readings, tmp_dir, 4)
+    files = _write_parts(spark, readings, tmp_dir, 4)
     watched = tmp_dir + "/watched"
     _deliver(files[:1], watched)
     slots.live_slot_criticality_run(spark, watched, tmp_dir + "/job")
