@@ -2,8 +2,10 @@
 
 Every valid reading counts, however late it arrives, so the aggregate has no
 watermark; its state holds one row per (station, weekday, hour), which is
-bounded by the number of stations, not by the number of readings.  After
-each trigger the complete table is published as a snapshot.
+bounded by the number of stations, not by the number of readings.  Each
+trigger publishes the slots it changed (update mode) into a changelog; the
+complete table after trigger N is the newest row of every slot among the
+batches up to N, so a trigger writes what changed, not the whole table.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from flowlab.functions.time import weekday_name
 from flowlab.operators.aggregates import count_when
 from flowlab.plans.mobility import SLOT_KEYS, valid_readings
 from flowlab.session import new_work_dir, use_utc
-from flowlab.streaming.runs import batch_folder, latest_snapshot, run_bounded, start
+from flowlab.streaming.runs import changelog_writer, latest_values, run_bounded, start
 
 READING_SCHEMA = T.StructType(
     [
@@ -62,16 +64,18 @@ def start_live_slots(
     use_utc(spark)
     counts = slot_counts(reading_stream(spark, source, file_glob, max_files_per_trigger))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select(*SLOT_KEYS, (F.col("_full") / F.col("_n")).cast("double").alias("criticality"))
-        table.write.mode("overwrite").parquet(batch_folder(sink_dir, batch_id))
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(changelog_writer(sink_dir))
+    )
     return start(writer, trigger_seconds, available_now)
 
 
-def current_slots(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_snapshot(spark, sink_dir)
+def current_slots(spark: SparkSession, sink_dir: str, as_of_batch: int | None = None) -> DataFrame:
+    """The complete slot table after the newest trigger (or after trigger ``as_of_batch``)."""
+    latest = latest_values(spark, sink_dir, SLOT_KEYS, ["_full", "_n"], as_of_batch)
+    return latest.select(*SLOT_KEYS, (F.col("_full") / F.col("_n")).cast("double").alias("criticality"))
 
 
 def live_slot_criticality_run(spark: SparkSession, source: str, work_dir: str, file_glob: str | None = None) -> DataFrame:

@@ -78,7 +78,10 @@ def test_live_slots_restart_equals_batch(spark, tmp_dir, sf001):
     files = _write_parts(spark, readings, tmp_dir, 4)
     watched = tmp_dir + "/watched"
     _deliver(files[:1], watched)
-    slots.live_slot_criticality_run(spark, watched, tmp_dir + "/job")
+    first = slots.live_slot_criticality_run(spark, watched, tmp_dir + "/job")
+    assert spark_rows(first) == spark_rows(mobility.slot_criticality(spark.read.parquet(files[0])))
     _deliver(files[1:], watched)
     final = slots.live_slot_criticality_run(spark, watched, tmp_dir + "/job")
     assert spark_rows(final) == spark_rows(mobility.slot_criticality(readings))
+    # The table as it stood after the first run is still readable from the changelog.
+    assert spark_rows(slots.current_slots(spark, tmp_dir + "/job/slots", as_of_batch=0)) == spark_rows(first)
