@@ -8,6 +8,11 @@ block)``.  A row is copied once per block of its group, which spreads the
 group's pairs evenly over ``blocks²`` tasks; small groups have one block and
 are not copied.  Every pair is produced exactly once (``a < b``), no pair is
 dropped, and the counts are summed with partial aggregation.
+
+The blocked membership table feeds both sides of the join, so it is stored
+once with a reliable checkpoint (under the cluster's checkpoint folder): the
+input is scanned and aggregated once instead of once per join side, and a
+lost executor during the pair join recomputes from the stored table.
 """
 
 from __future__ import annotations
@@ -39,7 +44,7 @@ def pair_counts(
         "_i",
         "_w",
         F.ceil(F.col("_m") / F.lit(block_size)).cast("int").alias("_nb"),
-    ).withColumn("_blk", F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int"))
+    ).withColumn("_blk", F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int")).checkpoint()
     others = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = blocked.select(
         "_g", F.col("_i").alias("a"), F.col("_w").alias("_wa"), F.col("_blk").alias("_s1"), others.alias("_s2")
