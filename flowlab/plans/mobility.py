@@ -220,7 +220,9 @@ def critical_slot_report_job(spark: SparkSession, base: str, threshold: float =
 
 
 def station_availability_report_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
-    slots = slot_criticality(_readings(spark, base))
+    """All three deliverables from one pass over the readings: the slot table is stored once
+    (a reliable checkpoint, at most 168 rows per station) and the flags are derived from it."""
+    slots = slot_criticality(_readings(spark, base)).checkpoint()
     return station_availability_report(slots, read_table(spark, base, "stations"), threshold)
 
 
