@@ -1,4 +1,5 @@
 import os
+import time
 
 from flowlab.plans import mobility
 from flowlab.streaming import hashtags, slots
@@ -85,3 +86,63 @@ def test_live_slots_restart_equals_batch(spark, tmp_dir, sf001):
     assert spark_rows(final) == spark_rows(mobility.slot_criticality(readings))
     # The table as it stood after the first run is still readable from the changelog.
     assert spark_rows(slots.current_slots(spark, tmp_dir + "/job/slots", as_of_batch=0)) == spark_rows(first)
+
+
+def _simulate_watermark(rows, parts, size, delay_s):
+    """Expected counts of a watermarked sliding count, one file per micro-batch.
+
+    The watermark after batch i is the largest event time seen so far minus
+    the delay; a tweet's window is dropped as late when it ended at or before
+    the watermark that was in effect for the previous batch.
+    """
+    import datetime as dt
+    import re
+    from collections import Counter
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+    def micros(r):
+        return int((r["ts"].astimezone(dt.timezone.utc) - epoch).total_seconds() * 1_000_000)
+
+    expected, in_effect, top = Counter(), [None], None
+    for i in range(parts):
+        batch = rows[i * size:(i + 1) * size]
+        late = in_effect[i - 1] if i >= 1 else None
+        for r in batch:
+            us = micros(r)
+            first = us - us % 10_000_000
+            tags = [t.lower() for t in re.split(r"[ \t\n\r\f\v]+", r["text"] or "") if t.startswith("#")]
+            for k in range(3):
+                start = first - k * 10_000_000
+                if late is not None and start + 30_000_000 <= late:
+                    continue
+                for tag in tags:
+                    expected[(start, tag)] += 1
+        top = max([top or 0] + [micros(r) for r in batch])
+        in_effect.append(top - delay_s * 1_000_000)
+    return expected
+
+
+def test_watermark_drops_exactly_the_late_windows(spark, tmp_dir, sf001):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(sf001 + "/tweets.parquet")
+    parts, delay = 72, 60
+    size = -(-table.num_rows // parts)
+    os.makedirs(tmp_dir + "/watched")
+    start = time.time() - parts - 1
+    for i in range(parts):
+        path = f"{tmp_dir}/watched/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (start + i, start + i))
+    got = hashtags.hashtag_counts_run(
+        spark, tmp_dir + "/watched", tmp_dir + "/job", watermark=f"{delay} seconds", max_files_per_trigger=1
+    )
+    epoch = dt.datetime(1970, 1, 1)
+    actual = {(int((r.window_start - epoch).total_seconds() * 1_000_000), r.tag): r.n for r in got.collect()}
+    expected = _simulate_watermark(table.to_pylist(), parts, size, delay)
+    assert actual == dict(expected)
+    plain = sum(r.n for r in hashtags.hashtag_windows(spark.read.parquet(sf001 + "/tweets.parquet")).collect())
+    assert sum(actual.values()) < plain
