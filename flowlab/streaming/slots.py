@@ -72,9 +72,11 @@ def start_live_slots(
     return start(writer, trigger_seconds, available_now)
 
 
-def current_slots(spark: SparkSession, sink_dir: str, as_of_batch: int | None = None) -> DataFrame:
+def current_slots(
+    spark: SparkSession, sink_dir: str, as_of_batch: int | None = None, base_dir: str | None = None
+) -> DataFrame:
     """The complete slot table after the newest trigger (or after trigger ``as_of_batch``)."""
-    latest = latest_values(spark, sink_dir, SLOT_KEYS, ["_full", "_n"], as_of_batch)
+    latest = latest_values(spark, sink_dir, SLOT_KEYS, ["_full", "_n"], as_of_batch, base_dir)
     return latest.select(*SLOT_KEYS, (F.col("_full") / F.col("_n")).cast("double").alias("criticality"))
 
 

@@ -146,3 +146,25 @@ def test_watermark_drops_exactly_the_late_windows(spark, tmp_dir, sf001):
     assert actual == dict(expected)
     plain = sum(r.n for r in hashtags.hashtag_windows(spark.read.parquet(sf001 + "/tweets.parquet")).collect())
     assert sum(actual.values()) < plain
+
+
+def test_compacted_changelog_reads_the_same_table(spark, tmp_dir, sf001):
+    from flowlab.streaming import runs
+
+    tweets = spark.read.parquet(sf001 + "/tweets.parquet")
+    files = _write_parts(spark, tweets, tmp_dir, 4)
+    watched = tmp_dir + "/watched"
+    keys, values = hashtags.WINDOW_KEYS, ["n"]
+    for i, f in enumerate(files):
+        _deliver([f], watched)
+        hashtags.hashtag_counts_run(spark, watched, tmp_dir + "/job")
+        if i == 1:
+            runs.compact_changelog(spark, tmp_dir + "/job/counts", tmp_dir + "/base", keys, values, upto_batch=1)
+    full = spark_rows(runs.latest_values(spark, tmp_dir + "/job/counts", keys, values))
+    compacted = spark_rows(runs.latest_values(spark, tmp_dir + "/job/counts", keys, values, base_dir=tmp_dir + "/base"))
+    assert compacted == full == spark_rows(hashtags.hashtag_windows(tweets))
+    runs.compact_changelog(spark, tmp_dir + "/job/counts", tmp_dir + "/base", keys, values, upto_batch=3)
+    again = spark_rows(runs.latest_values(spark, tmp_dir + "/job/counts", keys, values, base_dir=tmp_dir + "/base"))
+    assert again == full
+    early = runs.latest_values(spark, tmp_dir + "/job/counts", keys, values, as_of_batch=1, base_dir=tmp_dir + "/base")
+    assert spark_rows(early) == spark_rows(hashtags.hashtag_windows(spark.read.parquet(*files[:2])))
