@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_activity(dim: DataFrame, activity: DataFrame, on: str | list[str], defaults: Mapping[str, Column | object]) -> DataFrame:
+def attach_activity(
+    dim: DataFrame, activity: DataFrame, on: str | list[str], defaults: Mapping[str, Column | object]
+) -> DataFrame:
     """Left-join pre-aggregated ``activity`` to ``dim`` and fill missing measures."""
     joined = dim.join(activity, on=on, how="left")
     for name, value in defaults.items():

@@ -162,7 +162,9 @@ def wide_price_spread_models(sales: DataFrame, year: int = 2020, spread: float =
     )
 
 
-def slow_selling_manufacturers(models: DataFrame, sales: DataFrame, max_sales: int = 10, min_models: int = 15) -> DataFrame:
+def slow_selling_manufacturers(
+    models: DataFrame, sales: DataFrame, max_sales: int = 10, min_models: int = 15
+) -> DataFrame:
     """Manufacturers with at least ``min_models`` models sold at most ``max_sales`` times (never-sold included)."""
     per_model = sales.groupBy("model_id").agg(F.count("*").alias("_n"))
     slow = attach_activity(models.select("model_id", "manufacturer"), per_model, "model_id", {"_n": 0}).filter(
@@ -227,7 +229,9 @@ def busiest_year(purchases: DataFrame) -> DataFrame:
     return top_k(per_year, 1, [F.desc("n"), F.asc("year")])
 
 
-def consistent_bestsellers(purchases: DataFrame, first: int = 2020, second: int = 2021, min_purchases: int = 10_000) -> DataFrame:
+def consistent_bestsellers(
+    purchases: DataFrame, first: int = 2020, second: int = 2021, min_purchases: int = 10_000
+) -> DataFrame:
     """Items bought at least ``min_purchases`` times in each of two years."""
     year = F.year("ts")
     return (
@@ -248,10 +252,13 @@ def _monthly_customers(purchases: DataFrame, year: int) -> DataFrame:
 
 
 def _older_items(items: DataFrame, year: int) -> DataFrame:
-    return items.filter(F.col("first_listed") < bound(items, "first_listed", year_start(year))).select("item_id", "category")
+    listed_before = F.col("first_listed") < bound(items, "first_listed", year_start(year))
+    return items.filter(listed_before).select("item_id", "category")
 
 
-def weak_items(items: DataFrame, purchases: DataFrame, year: int = 2020, min_customers: int = 10, min_weak: int = 2) -> DataFrame:
+def weak_items(
+    items: DataFrame, purchases: DataFrame, year: int = 2020, min_customers: int = 10, min_weak: int = 2
+) -> DataFrame:
     """Items listed before the year with at least ``min_weak`` weak months; months without sales are weak."""
     good = (
         _monthly_customers(purchases, year)
@@ -266,7 +273,9 @@ def weak_items(items: DataFrame, purchases: DataFrame, year: int = 2020, min_cus
     )
 
 
-def weak_items_observed(items: DataFrame, purchases: DataFrame, year: int = 2020, min_customers: int = 10, min_weak: int = 2) -> DataFrame:
+def weak_items_observed(
+    items: DataFrame, purchases: DataFrame, year: int = 2020, min_customers: int = 10, min_weak: int = 2
+) -> DataFrame:
     """Items listed before the year, except those with sales and fewer than ``min_weak`` weak months.
 
     Only months with sales can be weak, so items without sales in the year are returned.

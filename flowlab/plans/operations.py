@@ -40,7 +40,9 @@ def overloaded_servers(
     return rows.groupBy("vsid").count().filter(F.col("count") >= min_samples).select("vsid")
 
 
-def busy_server_hours(perf_log: DataFrame, cpu_thr: float, ram_thr: float, year: int = 2018, month: int = 5) -> DataFrame:
+def busy_server_hours(
+    perf_log: DataFrame, cpu_thr: float, ram_thr: float, year: int = 2018, month: int = 5
+) -> DataFrame:
     """(vsid, hour of day) whose mean cpu and mean non-null ram over the month exceed the thresholds."""
     rows = perf_log.filter(in_month(perf_log, "ts", year, month))
     return (
@@ -62,7 +64,10 @@ def unbalanced_server_days(
     )
     return (
         hourly.groupBy("vsid", "date")
-        .agg(count_when(F.col("_peak") > F.lit(high)).alias("_hi"), count_when(F.col("_peak") < F.lit(low)).alias("_lo"))
+        .agg(
+            count_when(F.col("_peak") > F.lit(high)).alias("_hi"),
+            count_when(F.col("_peak") < F.lit(low)).alias("_lo"),
+        )
         .filter((F.col("_hi") >= min_hours) & (F.col("_lo") >= min_hours))
         .select("vsid", "date")
     )
@@ -140,13 +145,18 @@ def monthly_patch_leader(patches: DataFrame, year: int = 2017, first="Windows 10
     rows = patches.filter(in_years(patches, "release_date", year) & F.col("software").isin(first, second))
     return (
         rows.groupBy(F.month("release_date").alias("month"))
-        .agg(count_when(F.col("software") == F.lit(first)).alias("_w"), count_when(F.col("software") == F.lit(second)).alias("_u"))
+        .agg(
+            count_when(F.col("software") == F.lit(first)).alias("_w"),
+            count_when(F.col("software") == F.lit(second)).alias("_u"),
+        )
         .filter(F.col("_w") != F.col("_u"))
         .select("month", F.when(F.col("_w") > F.col("_u"), F.lit("W")).otherwise(F.lit("U")).alias("leader"))
     )
 
 
-def heavily_patched_servers(applied: DataFrame, years: tuple[int, int] = (2017, 2018), min_patches: int = 30) -> DataFrame:
+def heavily_patched_servers(
+    applied: DataFrame, years: tuple[int, int] = (2017, 2018), min_patches: int = 30
+) -> DataFrame:
     """Servers with at least ``min_patches`` applied patches in either of two years."""
     first, second = years
     rows = applied.filter(in_years(applied, "date", first) | in_years(applied, "date", second))
@@ -165,7 +175,9 @@ def patch_decline_servers(
     """Servers whose applied patches in ``later`` fell below ``ratio`` times those of ``earlier``."""
     rows = applied.filter(in_years(applied, "date", earlier, later))
     year = F.year("date")
-    counts = rows.groupBy("sid").agg(count_when(year == earlier).alias("_early"), count_when(year == later).alias("_late"))
+    counts = rows.groupBy("sid").agg(
+        count_when(year == earlier).alias("_early"), count_when(year == later).alias("_late")
+    )
     # late < ratio * early, exactly; a server with no rows in either year cannot pass.
     declining = counts.filter(~exceeds_share(F.col("_late"), F.col("_early"), ratio, strict=False))
     return servers.select("sid", "model").join(declining.select("sid"), "sid", "left_semi")
@@ -275,7 +287,9 @@ def robots_with_fault(failures: DataFrame, code="FCode122") -> DataFrame:
     return failures.filter(F.col("code") == F.lit(code)).agg(F.count_distinct("rid").alias("n"))
 
 
-def plants_with_failing_robot(robots: DataFrame, failures: DataFrame, year: int = 2020, min_failures: int = 50) -> DataFrame:
+def plants_with_failing_robot(
+    robots: DataFrame, failures: DataFrame, year: int = 2020, min_failures: int = 50
+) -> DataFrame:
     """Plants with a robot that failed at least ``min_failures`` times in the year."""
     failing = (
         failures.filter(in_years(failures, "ts", year))

@@ -17,7 +17,9 @@ def delimited_line(columns: Sequence[str | Column], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *[F.coalesce(as_text(c), F.lit("")) for c in columns]).alias("value")
 
 
-def write_lines(df: DataFrame, path: str, columns: Sequence[str | Column], sep: str = "\t", mode: str = "error") -> None:
+def write_lines(
+    df: DataFrame, path: str, columns: Sequence[str | Column], sep: str = "\t", mode: str = "error"
+) -> None:
     """Write ``col1 SEP col2 ...`` text lines, one per row, into the folder ``path``."""
     df.select(delimited_line(columns, sep)).write.mode(mode).text(path)
 

@@ -80,7 +80,9 @@ def current_slots(
     return latest.select(*SLOT_KEYS, (F.col("_full") / F.col("_n")).cast("double").alias("criticality"))
 
 
-def live_slot_criticality_run(spark: SparkSession, source: str, work_dir: str, file_glob: str | None = None) -> DataFrame:
+def live_slot_criticality_run(
+    spark: SparkSession, source: str, work_dir: str, file_glob: str | None = None
+) -> DataFrame:
     """Process every reading file now in ``source`` (resuming from the checkpoint) and return the table."""
     query = start_live_slots(
         spark, source, f"{work_dir}/slots", f"{work_dir}/checkpoint", file_glob=file_glob, available_now=True
@@ -90,4 +92,5 @@ def live_slot_criticality_run(spark: SparkSession, source: str, work_dir: str, f
 
 
 def live_slot_criticality_job(spark: SparkSession, base: str) -> DataFrame:
-    return live_slot_criticality_run(spark, base, new_work_dir(spark, "live-slots"), file_glob="station_readings.parquet")
+    work = new_work_dir(spark, "live-slots")
+    return live_slot_criticality_run(spark, base, work, file_glob="station_readings.parquet")
