@@ -140,3 +140,28 @@ def test_hashed_index_is_murmur3_of_utf8(spark):
         idx = murmur3_32(w.encode("utf-8"), 42) % 1000
         expected[idx] = expected.get(idx, 0) + 1
     assert dict(zip(vec.indices.tolist(), vec.values.tolist())) == expected
+
+
+def test_numeric_features_match_sql(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+
+    from tests.helpers import duck_rows
+
+    df = ml.numeric_features_job(spark, sf001).select("id", "label", vector_to_array("features").alias("features"))
+    got = sorted((r.id, r.label, tuple(r.features)) for r in df.collect())
+    want = sorted((i, lab, tuple(f)) for i, lab, f in duck_rows(sf001, ml.NUMERIC_FEATURES_SQL))
+    assert got == want
+
+
+def test_content_words_match_brute_force(spark, sf001):
+    import re
+
+    import pyarrow.parquet as pq
+
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    expected = {}
+    for row in pq.read_table(sf001 + "/reviews.parquet", columns=["id", "text"]).to_pylist():
+        tokens = [t for t in re.split(r"[ \t\n\r\f\v]+", (row["text"] or "").lower()) if t]
+        expected[row["id"]] = [t for t in tokens if t not in stop]
+    got = {r.id: r.words for r in ml.content_words_job(spark, sf001).collect()}
+    assert got == expected
