@@ -54,3 +54,8 @@ def store(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``rows`` short rows; else joins shuffle."""
+    return F.broadcast(stored) if stored.count() <= rows else stored
