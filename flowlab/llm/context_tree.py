@@ -202,7 +202,7 @@ def train(docs: DataFrame, depth: int = DEPTH, rarest: float = RAREST, text: str
         common = after.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") >= rarest * total).select("context")
         rows = after.join(common, "context", "left_semi").toArrow()
         keys, at = np.unique(rows["context"].to_numpy(), return_inverse=True)
-        counts = np.zeros((max(len(keys), d == 0), 256))
+        counts = np.zeros((max(len(keys), int(d == 0)), 256))
         counts[at, rows["byte"].to_numpy()] = rows["n"].to_numpy()
         levels.append((keys if d else np.zeros(1, np.int64), counts))
     return ContextTree.build(levels)
