@@ -79,7 +79,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def _bits(counts: np.ndarray) -> np.ndarray:
     """(contexts, 255, 2): how often each binary decision was 0 and 1, from counts of 256 bytes."""
-    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, -1).sum(axis=3, dtype=np.float64) for k in range(8)], axis=1)
+    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, 128 >> k).sum(axis=3, dtype=np.float64) for k in range(8)], axis=1)
 
 
 def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +134,7 @@ class ContextTree:
             total = np.zeros((len(one), 256), np.float32)
             for k in range(8):
                 at = chance[:, (1 << k) - 1 : (2 << k) - 1]
-                total += np.repeat(np.log10(np.stack([1 - at, at], axis=2)).reshape(len(one), -1), 128 >> k, axis=1)
+                total += np.repeat(np.log10(np.stack([1 - at, at], axis=2)).reshape(len(one), 2 << k), 128 >> k, axis=1)
             scores.append(total)
         first = np.cumsum([0, *(len(k) for k, _ in levels)])
         keys = [k for k, _ in levels]
