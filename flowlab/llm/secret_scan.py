@@ -22,6 +22,15 @@ from flowlab.sources.tables import read_table
 NAMES = "key|token|secret|passw|pwd|auth|cred|api|bearer|private"
 VALUE = "[A-Za-z0-9+/_=.~-]"
 MASK = "[SECRET]"
+# Every dictionary has these, however few texts there are.
+COMMON_WORDS = (
+    "account address api application archive cache client cloud code config connection data database default device "
+    "document download email example file folder format function group home host image index input install key library "
+    "list local login manager message method model module name network node note number object output package page "
+    "password path process profile project public query report request resource result script secret server service "
+    "session setting source status storage stream string system table target task template test text time token update "
+    "upload user value version video view web window"
+).split()
 LABELLED = 6000  # labelled findings used to fit the forest, at most
 
 FEATURES = [
@@ -56,9 +65,11 @@ def candidates(text: Column) -> Column:
 
 
 def dictionary(docs: DataFrame, text: str = "text", least: int = 3) -> DataFrame:
-    """(word): runs of at least three letters that the texts use ``least`` times or more, in lower case."""
+    """(word): runs of at least three letters that ``least`` texts or more use, in lower case, and COMMON_WORDS."""
     words = docs.select(F.explode(F.array_distinct(F.split(ascii_lower(F.coalesce(docs[text], F.lit(""))), "[^a-z]+"))).alias("word"))
-    return words.filter(F.length("word") >= 3).groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least).select("word")
+    used = words.filter(F.length("word") >= 3).groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    common = docs.sparkSession.range(1).select(F.explode(F.array(*[F.lit(w) for w in COMMON_WORDS])).alias("word"))
+    return used.select("word").union(common).distinct()
 
 
 def describe(findings: DataFrame, words: DataFrame) -> DataFrame:
@@ -94,10 +105,9 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     Both are built around dictionary words, from hashes, so that they are the same in every run.
     ``label`` is 1 for secrets.
     """
-    few = words.orderBy(F.xxhash64("word"), "word").limit(number)  # a bounded sample of the dictionary
+    few = words.orderBy(F.xxhash64("word"), "word").limit(number // 12)  # a bounded sample of the dictionary
     hexes = F.sha2("word", 256)
     mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "=", "")
-    kind = F.pmod(F.xxhash64(F.lit("kind"), "word"), F.lit(12))
 
     def pick(*options: str) -> Column:
         at = F.pmod(F.xxhash64(F.lit("pick"), "word"), F.lit(len(options))) + 1
@@ -105,7 +115,7 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
 
     name = pick("token", "api_key", "secret", "password", "AUTH_TOKEN", "key")
     word, digits = F.col("word"), F.regexp_replace(hexes, "[a-f]", "")
-    # (value, what stands before it, quoted, label) by kind
+    # Twelve kinds: (value, what stands before it, quoted, label).
     kinds = [
         (F.substring(hexes, 1, 40), F.concat(name, F.lit(" =")), True, 1),
         (F.substring(hexes, 1, 32), F.concat(name, F.lit(":")), True, 1),
@@ -131,7 +141,7 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
         )
         for value, before, quoted, label in kinds
     ]
-    return few.select(F.element_at(F.array(*made), (kind + 1).cast("int")).alias("f")).select("f.*")
+    return few.select(F.explode(F.array(*made)).alias("f")).select("f.*")
 
 
 def fit_forest(described: DataFrame, label: str = "label", number: int = LABELLED) -> RandomForestClassificationModel:

@@ -291,7 +291,7 @@ def test_forest_on_held_out_findings(docs):
     assembled = secret_scan.VectorAssembler(inputCols=secret_scan.FEATURES, outputCol="features").transform(rest)
     scored = secret_scan.fit_forest(learned).transform(assembled)
     right, n = scored.filter("prediction = label").count(), scored.count()
-    assert right >= 0.6 * n
+    assert n > 100 and right >= 0.9 * n
 
 
 def test_licenses(spark, empty):
