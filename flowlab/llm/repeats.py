@@ -28,7 +28,7 @@ from flowlab.llm.common import store
 from flowlab.sources.tables import read_table
 
 GRAM = 16  # bytes that a trigger's hash covers
-SORTED = 2000  # phrases with the same next bytes that one task sorts
+SORTED = 20_000  # phrases with the same next bytes that one task sorts: some 10 MB of text
 CHUNK = 1 << 21  # bytes of a text that are held as numbers at a time
 
 BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -62,7 +62,7 @@ def test_repeats(docs, empty, monkeypatch):
             if seen[b[k : k + length]] > 1:
                 gone[k : k + length] = True
         want[i, len(b), np.frombuffer(b, np.uint8)[~gone].tobytes()] += 1
-    for most in (2000, 1):  # sorted in tasks, and grouped by Spark
+    for most in (20_000, 1):  # sorted in tasks, and grouped by Spark
         monkeypatch.setattr(repeats, "SORTED", most)
         found = repeats.remove_repeats(docs, length).select("doc_id", "n_bytes", "kept")
         assert collections.Counter((r[0], r[1], bytes(r[2])) for r in found.collect()) == want
