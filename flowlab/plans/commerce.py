@@ -206,14 +206,15 @@ def always_growing_apps(apps: DataFrame, actions: DataFrame, year: int = 2021) -
 
 def top_apps_by_new_users(actions: DataFrame, cutoff="2022-01-01") -> DataFrame:
     """Apps with the most users whose first install is on or after ``cutoff``; all ties kept."""
-    first = actions.filter(F.col("action") == "Install").groupBy("app_id", "user_id").agg(F.min("ts").alias("_first"))
+    known = actions.dropna(subset=["app_id", "user_id"])
+    first = known.filter(F.col("action") == "Install").groupBy("app_id", "user_id").agg(F.min("ts").alias("_first"))
     new_users = first.filter(F.col("_first") >= bound(actions, "ts", dt.date.fromisoformat(str(cutoff))))
     return rows_at_max(new_users.groupBy("app_id").agg(F.count("*").alias("_u")), "_u").select("app_id")
 
 
 def top_apps_by_new_users_yoy(actions: DataFrame, year: int = 2022) -> DataFrame:
     """Apps with the most users who installed in ``year`` but not in ``year - 1``; all ties kept."""
-    installs = actions.filter(F.col("action") == "Install")
+    installs = actions.dropna(subset=["app_id", "user_id"]).filter(F.col("action") == "Install")
     this_year = installs.filter(in_years(actions, "ts", year)).select("app_id", "user_id").distinct()
     last_year = installs.filter(in_years(actions, "ts", year - 1)).select("app_id", "user_id").distinct()
     new_pairs = this_year.join(last_year, ["app_id", "user_id"], "left_anti")

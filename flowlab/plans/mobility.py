@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import best_per_group, count_when, single_value_groups
-from flowlab.session import use_utc
+from flowlab.session import new_work_dir, use_utc
 from flowlab.functions.time import in_years, weekday_name
 from flowlab.sources.tables import read_table
-from flowlab.sources.sinks import write_csv, write_lines, write_table
+from flowlab.sources.sinks import deliver, write_csv, write_lines, write_table
 
 SLOT_KEYS = ["station", "dayofweek", "hour"]
 
@@ -211,19 +211,22 @@ def slot_criticality_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def most_critical_slot_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
-    return most_critical_slot(slot_criticality(_readings(spark, base)), threshold)
+    top = most_critical_slot(slot_criticality(_readings(spark, base)), threshold)
+    return deliver(top, "top-slots", write_top_slots)
 
 
 def critical_slot_report_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
     slots = slot_criticality(_readings(spark, base))
-    return critical_slot_report(slots, read_table(spark, base, "stations"), threshold)
+    report = critical_slot_report(slots, read_table(spark, base, "stations"), threshold)
+    return deliver(report, "slot-report", write_critical_slot_report, report_order())
 
 
 def station_availability_report_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
-    """All three deliverables from one pass over the readings: the slot table is stored once
-    (a reliable checkpoint, at most 168 rows per station) and the flags are derived from it."""
-    slots = slot_criticality(_readings(spark, base)).checkpoint()
-    return station_availability_report(slots, read_table(spark, base, "stations"), threshold)
+    """Write the slot table, the top slots and the report from one pass over the readings, and
+    return all slots with flags that say where each was written."""
+    stations = read_table(spark, base, "stations")
+    paths = write_station_availability(spark, _readings(spark, base), stations, new_work_dir(spark, "stations"), threshold)
+    return station_availability_report(spark.read.parquet(paths["slots"]), stations, threshold)
 
 
 # --- SQL statements of the same results (DuckDB dialect), used to check the plans ---------

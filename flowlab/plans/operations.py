@@ -16,7 +16,7 @@ from flowlab.functions.time import between_days, in_month, in_years
 from flowlab.operators.aggregates import count_when, exceeds_share, top_k
 from flowlab.operators.dimensions import attach_activity
 from flowlab.session import use_utc
-from flowlab.sources.sinks import write_lines
+from flowlab.sources.sinks import deliver, write_lines
 from flowlab.sources.tables import read_table
 
 # --- performance samples ---------------------------------------------------
@@ -340,11 +340,13 @@ def _tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 
 
 def overloaded_servers_job(spark: SparkSession, base: str, **params) -> DataFrame:
-    return overloaded_servers(*_tables(spark, base, "perf_log"), **params)
+    found = overloaded_servers(*_tables(spark, base, "perf_log"), **params)
+    return deliver(found, "overloaded-servers", write_overloaded_servers)
 
 
 def busy_server_hours_job(spark: SparkSession, base: str, cpu_thr: float = 50.0, ram_thr: float = 50.0) -> DataFrame:
-    return busy_server_hours(*_tables(spark, base, "perf_log"), cpu_thr=cpu_thr, ram_thr=ram_thr)
+    found = busy_server_hours(*_tables(spark, base, "perf_log"), cpu_thr=cpu_thr, ram_thr=ram_thr)
+    return deliver(found, "busy-server-hours", write_busy_server_hours)
 
 
 def unbalanced_server_days_job(spark: SparkSession, base: str, **params) -> DataFrame:
@@ -384,7 +386,8 @@ def lightly_patched_servers_job(spark: SparkSession, base: str, mode: str = "any
 
 
 def most_patched_os_job(spark: SparkSession, base: str, **params) -> DataFrame:
-    return most_patched_os(*_tables(spark, base, "patches"), **params)
+    found = most_patched_os(*_tables(spark, base, "patches"), **params)
+    return deliver(found, "most-patched-os", write_most_patched_os)
 
 
 def release_day_patches_job(spark: SparkSession, base: str, **params) -> DataFrame:

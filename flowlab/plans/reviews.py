@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import top_k
 from flowlab.operators.pairs import pair_counts, top_pair_counts
-from flowlab.sources.sinks import write_lines
+from flowlab.sources.sinks import deliver, write_lines
 from flowlab.sources.tables import read_table
 
 
@@ -109,15 +109,17 @@ def write_normalized_ratings(ratings: DataFrame, path: str) -> None:
 
 
 def top_basket_pairs_job(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
-    return top_basket_pairs(read_table(spark, base, "reviews"), k)
+    pairs = top_basket_pairs(read_table(spark, base, "reviews"), k)
+    return deliver(pairs, "basket-pairs", write_basket_pairs, [F.desc("n"), F.desc(F.concat_ws(",", "a", "b"))])
 
 
 def normalized_ratings_job(spark: SparkSession, base: str) -> DataFrame:
-    return normalized_ratings(read_table(spark, base, "reviews"))
+    return deliver(normalized_ratings(read_table(spark, base, "reviews")), "ratings", write_normalized_ratings)
 
 
 def co_reviewed_pairs_job(spark: SparkSession, base: str, more_than: int = 1) -> DataFrame:
-    return co_reviewed_pairs(read_table(spark, base, "reviews"), more_than)
+    pairs = co_reviewed_pairs(read_table(spark, base, "reviews"), more_than)
+    return deliver(pairs, "co-reviewed-pairs", write_pairs, [F.desc("n")])
 
 
 def top_co_reviewed_pairs_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from flowlab.functions.text import lines, words
 from flowlab.operators.aggregates import exceeds_share
 from flowlab.operators.filters import counted_filter, filter_counts
-from flowlab.operators.partitioning import spread
 from flowlab.session import new_work_dir
-from flowlab.sources.sinks import write_lines
+from flowlab.sources.sinks import deliver, write_lines
 from flowlab.sources.tables import read_table
 
 WORD_FREQ_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("freq", T.LongType())])
@@ -24,7 +23,7 @@ WORD_FREQ_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struct
 
 def word_count(texts: DataFrame, column: str = "text") -> DataFrame:
     """(word, n): occurrences of every lower-cased token."""
-    tokens = spread(texts.select(column)).select(F.explode(words(column)).alias("word"))
+    tokens = texts.select(column).select(F.explode(words(column)).alias("word"))
     return tokens.groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -34,7 +33,7 @@ def bigram_count(texts: DataFrame, column: str = "text") -> DataFrame:
     Each line's tokens are computed once; every token but the last is paired
     with the token after it.
     """
-    per_line = spread(texts.select(column)).select(F.explode(lines(column)).alias("_line"))
+    per_line = texts.select(column).select(F.explode(lines(column)).alias("_line"))
     tokens = per_line.select(words("_line").alias("_t"))
     firsts = tokens.select("_t", F.posexplode("_t").alias("_i", "w1")).filter(F.col("_i") + 1 < F.size("_t"))
     pairs = firsts.select("w1", F.element_at("_t", F.col("_i") + 2).alias("w2"))
@@ -127,11 +126,11 @@ def count_words(words_df: DataFrame) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, base: str) -> DataFrame:
-    return word_count(read_table(spark, base, "reviews"))
+    return deliver(word_count(read_table(spark, base, "reviews")), "word-count", write_word_count)
 
 
 def bigram_count_job(spark: SparkSession, base: str) -> DataFrame:
-    return bigram_count(read_table(spark, base, "reviews"))
+    return deliver(bigram_count(read_table(spark, base, "reviews")), "bigram-count", write_bigram_count)
 
 
 def stored_word_freq(spark: SparkSession, base: str) -> DataFrame:
@@ -149,7 +148,9 @@ def stored_bigram_freq(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prefix_filter_job(spark: SparkSession, base: str, prefix: str = "ho") -> DataFrame:
-    return prefix_filter(stored_word_freq(spark, base), prefix)
+    out = new_work_dir(spark, "prefix-filter")
+    write_prefix_filter(stored_word_freq(spark, base), prefix, out)
+    return read_word_freq(spark, out)
 
 
 def prefix_filter_counts_job(spark: SparkSession, base: str, prefix: str = "ho") -> DataFrame:
@@ -165,7 +166,9 @@ def prefix_stats_job(spark: SparkSession, base: str, prefix: str = "ho") -> Data
 
 
 def near_max_words_job(spark: SparkSession, base: str, prefix: str = "ho", ratio: float = 0.8) -> DataFrame:
-    return near_max_words(stored_word_freq(spark, base), prefix, ratio)
+    selected = deliver(near_max_words(stored_word_freq(spark, base), prefix, ratio), "near-max-words", write_words)
+    print(f"selected words: {selected.count()}")
+    return selected
 
 
 # --- SQL statements of the same results (DuckDB dialect), used to check the plans ---------

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlab.session import new_work_dir
+
 
 def as_text(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
@@ -42,6 +44,22 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def deliver(
+    result: DataFrame, label: str, write: Callable[[DataFrame, str], None], order: Sequence[str | Column] = ()
+) -> DataFrame:
+    """Compute ``result`` once, write it out and return its stored rows, sorted by ``order``.
+
+    ``write`` gets the rows and a new folder ``flowlab-<label>-.../out`` below the shared folder.
+    """
+    spark = result.sparkSession
+    work = new_work_dir(spark, label)
+    write_table(result, f"{work}/table")
+    stored = spark.read.schema(result.schema).parquet(f"{work}/table")
+    stored = stored.orderBy(*order) if order else stored
+    write(stored, f"{work}/out")
+    return stored
+
+
 def preview(df: DataFrame, n: int = 20) -> None:
     """Print the first rows of a result."""
     df.show(n, truncate=False)

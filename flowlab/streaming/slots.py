@@ -3,9 +3,8 @@
 Every valid reading counts, however late it arrives, so the aggregate has no
 watermark; its state holds one row per (station, weekday, hour), which is
 bounded by the number of stations, not by the number of readings.  Each
-trigger publishes the slots it changed (update mode) into a changelog; the
-complete table after trigger N is the newest row of every slot among the
-batches up to N, so a trigger writes what changed, not the whole table.
+trigger publishes the complete table, at most 168 rows per station, into a
+folder of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from flowlab.functions.time import weekday_name
 from flowlab.operators.aggregates import count_when
 from flowlab.plans.mobility import SLOT_KEYS, valid_readings
 from flowlab.session import new_work_dir, use_utc
-from flowlab.streaming.runs import changelog_writer, latest_values, run_bounded, start
+from flowlab.sources.tables import stream_path
+from flowlab.streaming.runs import changelog_writer, run_until_idle, start
 
 READING_SCHEMA = T.StructType(
     [
@@ -65,7 +65,7 @@ def start_live_slots(
     counts = slot_counts(reading_stream(spark, source, file_glob, max_files_per_trigger))
 
     writer = (
-        counts.writeStream.outputMode("update")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(changelog_writer(sink_dir))
     )
@@ -73,24 +73,27 @@ def start_live_slots(
 
 
 def current_slots(
-    spark: SparkSession, sink_dir: str, as_of_batch: int | None = None, base_dir: str | None = None
+    spark: SparkSession, sink_dir: str, as_of_batch: int | None = None
 ) -> DataFrame:
     """The complete slot table after the newest trigger (or after trigger ``as_of_batch``)."""
-    latest = latest_values(spark, sink_dir, SLOT_KEYS, ["_full", "_n"], as_of_batch, base_dir)
+    tables = spark.read.parquet(sink_dir)
+    if as_of_batch is None:
+        as_of_batch = tables.select(F.max("batch_id")).scalar()
+    latest = tables.filter(F.col("batch_id") == as_of_batch)
     return latest.select(*SLOT_KEYS, (F.col("_full") / F.col("_n")).cast("double").alias("criticality"))
 
 
 def live_slot_criticality_run(
-    spark: SparkSession, source: str, work_dir: str, file_glob: str | None = None
+    spark: SparkSession, source: str, work_dir: str, file_glob: str | None = None, limit_seconds: float | None = None
 ) -> DataFrame:
     """Process every reading file now in ``source`` (resuming from the checkpoint) and return the table."""
     query = start_live_slots(
         spark, source, f"{work_dir}/slots", f"{work_dir}/checkpoint", file_glob=file_glob, available_now=True
     )
-    run_bounded(query)
+    run_until_idle(query, limit_seconds)
     return current_slots(spark, f"{work_dir}/slots")
 
 
 def live_slot_criticality_job(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "live-slots")
-    return live_slot_criticality_run(spark, base, work, file_glob="station_readings.parquet")
+    return live_slot_criticality_run(spark, stream_path(base, "station_readings"), work)

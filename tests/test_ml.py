@@ -165,3 +165,12 @@ def test_content_words_match_brute_force(spark, sf001):
         expected[row["id"]] = [t for t in tokens if t not in stop]
     got = {r.id: r.words for r in ml.content_words_job(spark, sf001).collect()}
     assert got == expected
+
+
+def test_scoring_after_a_counted_filter(spark, tmp_dir, sf001):
+    """A session that has observed a metric can still fit and score a logistic model."""
+    from flowlab.plans import text
+
+    reviews = spark.read.parquet(sf001 + "/reviews.parquet")
+    text.write_prefix_filter(text.word_count(reviews).toDF("word", "freq"), "ho", tmp_dir + "/kept")
+    assert ml.logistic_on_length(reviews, model_path=tmp_dir + "/model").count() > 0

@@ -168,3 +168,16 @@ def test_compacted_changelog_reads_the_same_table(spark, tmp_dir, sf001):
     assert again == full
     early = runs.latest_values(spark, tmp_dir + "/job/counts", keys, values, as_of_batch=1, base_dir=tmp_dir + "/base")
     assert spark_rows(early) == spark_rows(hashtags.hashtag_windows(spark.read.parquet(*files[:2])))
+
+
+def test_table_stored_as_a_folder(spark, tmp_dir, sf001):
+    """A table of several part files gives the same counts as one file."""
+    spark.read.parquet(sf001 + "/tweets.parquet").repartition(3).write.parquet(tmp_dir + "/tweets.parquet")
+    assert spark_rows(hashtags.hashtag_counts_job(spark, tmp_dir)) == spark_rows(hashtags.hashtag_counts_job(spark, sf001))
+
+
+def test_limit_stops_early_and_the_next_run_completes(spark, tmp_dir, sf001):
+    spark.read.parquet(sf001 + "/tweets.parquet").repartition(4).write.parquet(tmp_dir + "/in")
+    hashtags.hashtag_counts_run(spark, tmp_dir + "/in", tmp_dir + "/job", max_files_per_trigger=1, limit_seconds=5)
+    whole = hashtags.hashtag_counts_run(spark, tmp_dir + "/in", tmp_dir + "/job")
+    assert spark_rows(whole) == spark_rows(hashtags.hashtag_counts_job(spark, sf001))
