@@ -154,12 +154,13 @@ class ContextTree:
 
     @classmethod
     def _automaton(cls, keys: list[np.ndarray], first: np.ndarray) -> np.ndarray:
-        out = []
+        out = np.empty((first[-1], 256), np.min_scalar_type(int(first[-1])))
         for d, own in enumerate(keys):
-            read = (own[:, None] << 8 | np.arange(256)).ravel()
-            # A context of d bytes and one more byte has at most d + 1 known bytes.
-            out.append(cls._longest(keys[: d + 2], first, read).reshape(-1, 256))
-        return np.concatenate(out)
+            for k in range(0, len(own), 1024):
+                read = (own[k : k + 1024, None] << 8 | np.arange(256)).ravel()
+                # A context of d bytes and one more byte has at most d + 1 known bytes.
+                out[first[d] + k :][: len(read) // 256] = cls._longest(keys[: d + 2], first, read).reshape(-1, 256)
+        return out
 
     def score(self, texts: list[bytes], depth: int) -> np.ndarray:
         """Log10 probability of each text.
