@@ -81,7 +81,7 @@ def top_pair_counts(
     survives the pruning.
     """
     w = F.col(weight) if weight else F.lit(1).cast("long")
-    base = memberships.select(F.col(group).alias("_g"), F.col(item).alias("_i"), w.cast("long").alias("_w"))
+    base = memberships.select(F.col(group).alias("_g"), F.col(item).alias("_i"), w.cast("long").alias("_w")).checkpoint()
     stats = base.groupBy("_i").agg(F.sum("_w").alias("_deg"), F.max("_w").alias("_peak"))
     probe = stats.orderBy(F.desc("_deg"), F.asc("_i")).limit(probe_items).select("_i")
     probe_pairs = pair_counts(base.join(probe, "_i", "left_semi"), "_g", "_i", "_w", block_size)

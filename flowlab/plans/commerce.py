@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.time import bound, between_days, in_years, year_start
@@ -125,6 +125,17 @@ def repeat_top_movies(watched: DataFrame, min_years: int = 2) -> DataFrame:
     return winners.groupBy("mid").count().filter(F.col("count") >= min_years).select("mid")
 
 
+def yearly_movie_chart(watched: DataFrame, places: int = 10) -> DataFrame:
+    """(year, rank, mid, viewers): each year's movies with the most distinct viewers, all ties kept.
+
+    A movie's rank is 1 plus the number of movies with more viewers in that year.  Spark keeps the
+    first ``places`` ranks of each task before the shuffle, so a year's movies never meet in full.
+    """
+    order = Window.partitionBy("year").orderBy(F.desc("viewers"))
+    ranked = yearly_viewers(watched).withColumn("rank", F.rank().over(order))
+    return ranked.filter(F.col("rank") <= places).select("year", "rank", "mid", "viewers")
+
+
 def approx_distinct_viewers(watched: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Distinct viewers per (movie, year), estimated with HyperLogLog++ (relative standard deviation ``rsd``).
 
@@ -310,6 +321,10 @@ def repeat_top_movies_job(spark: SparkSession, base: str, **params) -> DataFrame
     return repeat_top_movies(_watched(spark, base), **params)
 
 
+def yearly_movie_chart_job(spark: SparkSession, base: str, places: int = 10) -> DataFrame:
+    return yearly_movie_chart(_watched(spark, base), places)
+
+
 def approx_distinct_viewers_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return approx_distinct_viewers(_watched(spark, base), **params)
 
@@ -333,3 +348,10 @@ WITH v AS (SELECT year(timezone('UTC', start_ts)) AS y, mid, count(DISTINCT user
 t AS (SELECT y, mid, row_number() OVER (PARTITION BY y ORDER BY v DESC, mid ASC) AS rn FROM v)
 SELECT mid FROM t WHERE rn = 1 GROUP BY mid HAVING count(*) >= 2
 """
+
+YEARLY_MOVIE_CHART_SQL = """
+WITH v AS (SELECT CAST(year(timezone('UTC', start_ts)) AS INTEGER) AS year, mid, count(DISTINCT username) AS viewers
+           FROM watched GROUP BY 1, 2),
+r AS (SELECT year, CAST(rank() OVER (PARTITION BY year ORDER BY viewers DESC) AS INTEGER) AS rank, mid, viewers FROM v)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -193,6 +193,14 @@ def reliable_cities(bicycles: DataFrame, failures: DataFrame, year: int = 2018,
     )
 
 
+def reliable_cities_report(bicycles: DataFrame, failures: DataFrame, year: int = 2018, limit: int = 20) -> DataFrame:
+    """The reliable cities, written as one text line each, with their number printed."""
+    found = reliable_cities(bicycles, failures, year, limit)
+    found = deliver(found, "reliable-cities", lambda rows, path: write_lines(rows, path, ["city"]))
+    print(f"reliable cities: {count_rows(found).first()[0]}")
+    return found
+
+
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     """One-row report of a result's size."""
     return df.agg(F.count("*").alias(name))

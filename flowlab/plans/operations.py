@@ -16,7 +16,8 @@ from flowlab.functions.time import between_days, in_month, in_years
 from flowlab.operators.aggregates import count_when, exceeds_share, top_k
 from flowlab.operators.dimensions import attach_activity
 from flowlab.session import use_utc
-from flowlab.sources.sinks import deliver, write_lines
+from flowlab.sources.delimited import ingest_log
+from flowlab.sources.sinks import deliver, write_lines, write_table
 from flowlab.sources.tables import read_table
 
 # --- performance samples ---------------------------------------------------
@@ -226,6 +227,71 @@ def months_without_patches(servers: DataFrame, applied: DataFrame, year: int = 2
     )
 
 
+def patch_rollout_times(patches: DataFrame, applied: DataFrame) -> DataFrame:
+    """(pid, software, servers, first_days, half_days, most_days) for each patch applied anywhere.
+
+    The days from a patch's release until the first, half and nine tenths of its servers had it.
+    A server has a patch from its first application there; earlier ones give negative days.
+    """
+    first = applied.groupBy("pid", "sid").agg(F.min("date").alias("_since"))
+    delays = patches.select("pid", "software", "release_date").join(first, "pid")
+    delays = delays.select("pid", "software", F.date_diff("_since", "release_date").alias("_days"))
+
+    def reached(share: float):
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY _days)").cast("int")
+
+    return delays.groupBy("pid", "software").agg(
+        F.count("*").alias("servers"),
+        F.min("_days").alias("first_days"),
+        reached(0.5).alias("half_days"),
+        reached(0.9).alias("most_days"),
+    )
+
+
+def server_monthly_report(perf_log: DataFrame, failures: DataFrame, applied: DataFrame) -> DataFrame:
+    """One row per server and month with load, failures, downtime and patches.
+
+    Each log is summed up on its own first, so only one row per server and month of each is
+    brought together.  Counts and downtime are 0 and loads null where a log has nothing.
+    """
+
+    def month(column: str):
+        return F.to_date(F.date_trunc("month", column)).alias("month")
+
+    load = perf_log.groupBy(F.col("vsid").alias("sid"), month("ts")).agg(
+        F.count("*").alias("samples"), F.avg("cpu").alias("mean_cpu"), F.max("cpu").alias("max_cpu"), F.avg("ram").alias("mean_ram")
+    )
+    failed = failures.groupBy("sid", month("ts")).agg(F.count("*").alias("failures"), F.sum("downtime").alias("downtime"))
+    patched = applied.groupBy("sid", month("date")).agg(F.count("*").alias("patches"))
+    every = load.unionByName(failed, allowMissingColumns=True).unionByName(patched, allowMissingColumns=True)
+
+    def only(name: str, zero: bool = False):
+        value = F.max(name)  # one log alone has the column
+        return (F.coalesce(value, F.lit(0)) if zero else value).alias(name)
+
+    return every.groupBy("sid", "month").agg(
+        only("samples", True), only("mean_cpu"), only("max_cpu"), only("mean_ram"),
+        only("failures", True), only("downtime", True), only("patches", True),
+    )
+
+
+def server_months_from_logs(spark: SparkSession, folders: dict[str, str], out_dir: str) -> DataFrame:
+    """The monthly report from folders of headerless logs, named as in ``delimited.LOGS``.
+
+    The report is written to ``out_dir/report``, malformed lines with their log's name to
+    ``out_dir/quarantine``.
+    """
+    use_utc(spark)
+    tables, bad = [], None
+    for name in ("perf_log", "server_failures", "applied_patches"):
+        good, malformed = ingest_log(spark, folders[name], name, f"{out_dir}/{name}")
+        tables.append(good)
+        bad = malformed if bad is None else bad.union(malformed)
+    write_table(bad, f"{out_dir}/quarantine")
+    write_table(server_monthly_report(*tables), f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
 # --- energy --------------------------------------------------------------------
 
 
@@ -272,7 +338,7 @@ def leading_continent(data_centers: DataFrame, energy: DataFrame, year: int = 20
         .agg(F.count("*").alias("_c"), F.coalesce(F.sum("_kwh"), F.lit(0)).alias("_total"), F.sum("_r").alias("_r"))
         .filter(F.col("_r") > 0)
         .withColumn("_mean", F.col("_total") / F.col("_c"))
-    )
+    ).checkpoint()  # a few rows, used three times
     best_c = per_continent.select(F.max("_c")).scalar()
     best_mean = per_continent.select(F.max("_mean")).scalar()
     leaders = per_continent.filter((F.col("_c") == best_c) & (F.col("_mean") == best_mean))
@@ -382,7 +448,10 @@ def patch_decline_servers_job(spark: SparkSession, base: str, **params) -> DataF
 
 
 def lightly_patched_servers_job(spark: SparkSession, base: str, mode: str = "any") -> DataFrame:
-    return lightly_patched_servers(*_tables(spark, base, "servers", "applied_patches"), mode=mode)
+    found = lightly_patched_servers(*_tables(spark, base, "servers", "applied_patches"), mode=mode)
+    found = deliver(found, "lightly-patched", lambda rows, path: write_lines(rows, path, ["sid", "model"]))
+    print(f"distinct models: {distinct_models(found).first()[0]}")
+    return found
 
 
 def most_patched_os_job(spark: SparkSession, base: str, **params) -> DataFrame:
@@ -390,6 +459,10 @@ def most_patched_os_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return deliver(found, "most-patched-os", write_most_patched_os)
 
 
+def patch_rollout_times_job(spark: SparkSession, base: str) -> DataFrame:
+    return patch_rollout_times(*_tables(spark, base, "patches", "applied_patches"))
+
+
 def release_day_patches_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return release_day_patches(*_tables(spark, base, "patches", "applied_patches"), **params)
 
@@ -521,3 +594,22 @@ k AS (SELECT continent, c, total / c AS mean FROM c WHERE r > 0)
 SELECT continent FROM k WHERE c = (SELECT max(c) FROM k) AND mean = (SELECT max(mean) FROM k)
 ORDER BY continent LIMIT 1
 """
+
+PATCH_ROLLOUT_TIMES_SQL = """
+WITH f AS (SELECT pid, sid, min(date) AS since FROM applied_patches GROUP BY 1, 2),
+d AS (SELECT p.pid, p.software, date_diff('day', p.release_date, f.since) AS days FROM patches p JOIN f ON f.pid = p.pid)
+SELECT pid, software, count(*) AS servers, min(days) AS first_days,
+       quantile_disc(days, 0.5) AS half_days, quantile_disc(days, 0.9) AS most_days
+FROM d GROUP BY 1, 2
+"""
+
+SERVER_MONTHLY_REPORT_SQL = """
+WITH l AS (
+  SELECT vsid AS sid, timezone('UTC', ts) AS t, 1 AS s, cpu, ram, 0 AS f, 0 AS down, 0 AS p FROM perf_log
+  UNION ALL SELECT sid, timezone('UTC', ts), 0, NULL, NULL, 1, coalesce(downtime, 0), 0 FROM server_failures
+  UNION ALL SELECT sid, date, 0, NULL, NULL, 0, 0, 1 FROM applied_patches)
+SELECT sid, CAST(date_trunc('month', t) AS DATE) AS month, CAST(sum(s) AS BIGINT) AS samples,
+       avg(cpu) AS mean_cpu, max(cpu) AS max_cpu, avg(ram) AS mean_ram,
+       CAST(sum(f) AS BIGINT) AS failures, CAST(sum(down) AS BIGINT) AS downtime, CAST(sum(p) AS BIGINT) AS patches
+FROM l GROUP BY 1, 2
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.operators.aggregates import top_k
+from flowlab.operators.aggregates import exceeds_share, top_k
 from flowlab.operators.pairs import pair_counts, top_pair_counts
 from flowlab.sources.sinks import deliver, write_lines
 from flowlab.sources.tables import read_table
@@ -78,6 +78,26 @@ def top_co_reviewed_pairs(reviews: DataFrame, k: int = 10) -> DataFrame:
     return top_pair_counts(members, "user_id", "product_id", k, [F.desc("n"), F.asc("a"), F.asc("b")])
 
 
+def product_association_rules(reviews: DataFrame, more_than: int = 1, min_confidence: float = 0.5) -> DataFrame:
+    """(a, b, users, confidence, lift): rules that reviewers of product a also reviewed product b.
+
+    ``users`` reviewed both, more than ``more_than`` of them; ``confidence`` is their share of a's
+    reviewers, at least ``min_confidence``; ``lift`` compares it with b's share of all reviewers.
+    Each pair is counted once and judged in both directions.
+    """
+    members = reviews.select("user_id", "product_id").distinct()
+    sizes = members.groupBy("product_id").agg(F.count("*").alias("_n"))
+    everyone = members.agg(F.count_distinct("user_id")).scalar()
+    pairs = co_reviewers(reviews, more_than + 1)
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    rules = pairs.select(F.explode(both).alias("_r"), F.col("n").alias("users")).select("_r.a", "_r.b", "users")
+    rules = rules.join(sizes.select(F.col("product_id").alias("a"), F.col("_n").alias("_a")), "a")
+    rules = rules.filter(exceeds_share(F.col("users"), F.col("_a"), min_confidence, strict=False))
+    rules = rules.join(sizes.select(F.col("product_id").alias("b"), F.col("_n").alias("_b")), "b")
+    confidence = F.col("users") / F.col("_a")
+    return rules.select("a", "b", "users", confidence.alias("confidence"), (confidence / (F.col("_b") / everyone)).alias("lift"))
+
+
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """``a,b,n`` text lines."""
     write_lines(pairs, path, ["a", "b", "n"], sep=",")
@@ -126,6 +146,10 @@ def top_co_reviewed_pairs_job(spark: SparkSession, base: str, k: int = 10) -> Da
     return top_co_reviewed_pairs(read_table(spark, base, "reviews"), k)
 
 
+def product_association_rules_job(spark: SparkSession, base: str, **params) -> DataFrame:
+    return product_association_rules(read_table(spark, base, "reviews"), **params)
+
+
 # --- SQL statements of the same results (DuckDB dialect), used to check the plans ---------
 
 TOP_BASKET_PAIRS_SQL = """
@@ -154,3 +178,13 @@ SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
 FROM d x JOIN d y ON x.user_id = y.user_id AND x.product_id < y.product_id
 GROUP BY 1, 2 ORDER BY n DESC, a, b LIMIT 10
 """
+
+PRODUCT_ASSOCIATION_RULES_SQL = """
+WITH d AS (SELECT DISTINCT user_id, product_id FROM reviews),
+s AS (SELECT product_id, count(*) AS n FROM d GROUP BY 1),
+e AS (SELECT count(DISTINCT user_id) AS n FROM d),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS users
+      FROM d x JOIN d y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT a, b, users, users / sa.n AS confidence, (users / sa.n) / (sb.n / e.n) AS lift
+FROM p JOIN s sa ON sa.product_id = a JOIN s sb ON sb.product_id = b, e WHERE 2 * users >= sa.n
+"""
