@@ -4,6 +4,7 @@ that do not scale (Python row functions, Cartesian products, one-partition windo
 import pytest
 
 from flowlab.plans import commerce, ml, mobility, operations, reviews, text
+from flowlab.sources.tables import read_table
 
 JOBS = [
     mobility.slot_criticality_job, mobility.most_critical_slot_job, mobility.critical_slot_report_job,
@@ -38,7 +39,8 @@ def test_plan_has_no_slow_operators(spark, sf001, job):
 
 def test_period_filters_reach_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = plan_text(operations.overloaded_servers_job(spark, sf001))
+    # The job returns its stored rows; the scan is in the plan of the analysis itself.
+    plan = plan_text(operations.overloaded_servers(read_table(spark, sf001, "perf_log")))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed and "GreaterThan(cpu," in pushed
 
