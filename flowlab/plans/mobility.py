@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import best_per_group, count_when, single_value_groups
+from flowlab.operators.nearest import nearest_in_group
 from flowlab.session import new_work_dir, use_utc
 from flowlab.functions.time import in_years, weekday_name
+from flowlab.sources.delimited import read_register_tsv, read_stations_tsv
 from flowlab.sources.tables import read_table
-from flowlab.sources.sinks import deliver, write_csv, write_lines, write_table
+from flowlab.sources.sinks import deliver, write_csv, write_kml, write_lines, write_table
 
 SLOT_KEYS = ["station", "dayofweek", "hour"]
 
@@ -83,6 +85,35 @@ def station_availability_report(slots: DataFrame, stations: DataFrame, threshold
     )
 
 
+def critical_station_map(slots: DataFrame, stations: DataFrame, threshold: float = 0.4) -> DataFrame:
+    """Each station's most critical slot, with the nearest station to use instead in that slot.
+
+    An alternative has readings in the same weekday and hour and stays below ``threshold`` there;
+    without one, ``alternative`` and ``distance_km`` are null.  Stations without both
+    coordinates are neither mapped nor alternatives.  ``slots`` is read twice.
+    """
+    placed = stations.filter("longitude is not null and latitude is not null")
+    placed = placed.select(F.col("id").alias("station"), "name", "longitude", "latitude")
+    mapped = most_critical_slot(slots, threshold).join(placed, "station").checkpoint()
+    below = slots.filter(F.col("criticality") < threshold).join(placed, "station")
+    found = nearest_in_group(
+        mapped.withColumnRenamed("station", "search"), below.withColumnRenamed("station", "point"), ["dayofweek", "hour"]
+    )
+    return mapped.join(found, mapped["station"] == found["search"], "left").select(
+        "station", "name", "dayofweek", "hour", "criticality", "longitude", "latitude",
+        F.col("nearest").alias("alternative"), "distance_km",
+    )
+
+
+def critical_station_map_from_files(
+    spark: SparkSession, readings: str, stations: str, threshold: float = 0.4
+) -> DataFrame:
+    """The map from folders of tab-separated readings and stations, also written as a KML file."""
+    use_utc(spark)
+    slots = slot_criticality(read_register_tsv(spark, readings)).checkpoint()
+    return deliver(critical_station_map(slots, read_stations_tsv(spark, stations), threshold), "station-map", write_kml)
+
+
 def write_station_availability(
     spark: SparkSession, readings: DataFrame, stations: DataFrame, out_dir: str, threshold: float = 0.4
 ) -> dict[str, str]:
@@ -276,3 +307,18 @@ FROM s
 LEFT JOIN b ON b.station = s.station AND b.dayofweek = s.dayofweek AND b.hour = s.hour
 LEFT JOIN stations t ON t.id = s.station
 """
+
+CRITICAL_STATION_MAP_SQL = f"""
+WITH s AS ({SLOT_CRITICALITY_SQL}),
+p AS (SELECT * FROM stations WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+b AS (SELECT b.*, p.name, p.longitude, p.latitude FROM ({MOST_CRITICAL_SLOT_SQL}) b JOIN p ON p.id = b.station),
+d AS (
+  SELECT b.station, s.station AS alternative, 2 * 6371 * asin(sqrt(least(1,
+           sin(radians(p.latitude - b.latitude) / 2) ** 2
+           + cos(radians(b.latitude)) * cos(radians(p.latitude)) * sin(radians(p.longitude - b.longitude) / 2) ** 2
+         ))) AS distance_km
+  FROM b JOIN s ON s.dayofweek = b.dayofweek AND s.hour = b.hour AND s.criticality < 0.4 JOIN p ON p.id = s.station),
+n AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY distance_km, alternative) AS rn FROM d)
+SELECT b.station, b.name, b.dayofweek, b.hour, b.criticality, b.longitude, b.latitude, n.alternative, n.distance_km
+FROM b LEFT JOIN n ON n.station = b.station AND n.rn = 1
+"""

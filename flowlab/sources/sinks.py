@@ -39,6 +39,39 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     )
 
 
+def _xml(c: str) -> Column:
+    """A field as XML text; characters that XML doesn't allow are left out, a null is empty."""
+    text = F.regexp_replace(F.coalesce(as_text(c), F.lit("")), "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]", "")
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\n", "&#10;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def write_kml(df: DataFrame, path: str, name: str = "name", order: str = "station") -> None:
+    """One KML file in the folder ``path``: a placemark for each row, at its longitude and latitude.
+
+    The other columns go into the placemark's data.  One task writes the file, sorted by
+    ``order``; it spills rows that don't fit its memory.
+    """
+    data = [
+        F.concat(F.lit(f'<Data name="{c}"><value>'), _xml(c), F.lit("</value></Data>"))
+        for c in df.columns
+        if c not in (name, "longitude", "latitude")
+    ]
+    placemark = F.concat(
+        F.lit("<Placemark><name>"), _xml(name), F.lit("</name><ExtendedData>"), *data,
+        F.lit("</ExtendedData><Point><coordinates>"), F.concat_ws(",", as_text("longitude"), as_text("latitude")),
+        F.lit("</coordinates></Point></Placemark>"),
+    )
+    begin = '<?xml version="1.0" encoding="UTF-8"?><kml xmlns="http://www.opengis.net/kml/2.2"><Document>'
+    lines = df.select(F.lit(1).alias("part"), F.col(order).alias("at"), placemark.alias("line"))
+    for part, line in ((0, begin), (2, "</Document></kml>")):
+        lines = lines.union(df.sparkSession.range(1).select(F.lit(part), F.lit(None), F.lit(line)))
+    # Lines hold no control characters, so with this separator nothing is ever quoted.
+    plain = {"sep": "\x01", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    lines.repartition(1).sortWithinPartitions("part", "at").select("line").write.options(**plain, extension="kml").csv(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
     """A typed Parquet table."""
     df.write.mode(mode).parquet(path)

@@ -1,4 +1,11 @@
+import glob
+import math
+import random
+from xml.etree import ElementTree
+
+from flowlab.operators.nearest import nearest_in_group
 from flowlab.plans import mobility as m
+from flowlab.sources.sinks import write_kml
 from tests.conftest import rows
 from tests.helpers import duck_rows, spark_rows, ts
 
@@ -116,3 +123,46 @@ def test_bicycles(spark):
     )
     assert rows(m.reliable_cities(bikes, fails)) == [(20,), (30,)]
     assert rows(m.repeat_wheel_failures(fails)) == [(1,)]
+
+
+def test_nearest_against_all_pairs(spark):
+    rng = random.Random(5)
+    # A crowd, the whole globe with both poles and the date line, and repeated places.
+    spots = [(7.6 + rng.random() / 100, 45.0 + rng.random() / 100) for _ in range(60)]
+    spots += [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(40)]
+    spots += [(180.0, 0.0), (-180.0, 0.0), (0.0, 90.0), (50.0, -90.0), (0.0, 0.0), (0.0, 0.0), spots[0]]
+    points = [(k, k % 2, *s) for k, s in enumerate(spots)]
+    searches = [(k, rng.randrange(3), rng.uniform(-180, 180), rng.uniform(-90, 90)) for k in range(60)]
+    searches += [(100 + k, k % 2, *s) for k, s in enumerate(spots)]
+    fields = "g int, longitude double, latitude double"
+    got = nearest_in_group(
+        spark.createDataFrame(searches, "search int, " + fields), spark.createDataFrame(points, "point int, " + fields), ["g"]
+    )
+
+    def km(a, b):
+        (e, n), (f, m) = (map(math.radians, p) for p in (a, b))
+        h = math.sin((m - n) / 2) ** 2 + math.cos(n) * math.cos(m) * math.sin((f - e) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(min(1, h)))
+
+    want = {s: min((round(km(at, p), 6), k) for k, h, *p in points if h == g) for s, g, *at in searches if g < 2}
+    assert {r.search: (round(r.distance_km, 6), r.nearest) for r in got.collect()} == want
+
+
+def test_map_is_one_kml_file(spark, tmp_dir):
+    slots = spark.createDataFrame(
+        [(1, "Mon", 8, 0.9), (2, "Mon", 8, 0.4), (3, "Mon", 8, 0.1), (4, "Mon", 8, 0.0), (5, "Sun", 1, 0.5)],
+        "station long, dayofweek string, hour int, criticality double",
+    )
+    names = {1: ' A & "B" <c>, \\d ', 2: "two\nlines\x02", 3: "c", 4: "d", 5: None}
+    places = {1: (0.0, 0.0), 2: (0.0, 1.0), 3: (0.0, 3.0), 4: (0.0, None), 5: (9.0, 9.0)}
+    stations = spark.createDataFrame(
+        [(k, names[k], *places[k]) for k in names], "id long, name string, longitude double, latitude double"
+    )
+    found = m.critical_station_map(slots, stations)
+    assert [(r[0], r.alternative) for r in sorted(found.collect())] == [(1, 3), (2, 3), (5, None)]
+    write_kml(found, f"{tmp_dir}/map")
+    (file,) = glob.glob(f"{tmp_dir}/map/*.kml")
+    kml = "{http://www.opengis.net/kml/2.2}"
+    marks = ElementTree.parse(file).getroot().findall(f"{kml}Document/{kml}Placemark")
+    assert [x.findtext(f"{kml}name") for x in marks] == [names[1], "two\nlines", ""]
+    assert marks[1].findtext(f"{kml}Point/{kml}coordinates") == "0.0,1.0"
