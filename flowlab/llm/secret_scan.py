@@ -1,7 +1,7 @@
 """Finding credentials in texts, with a random forest against false positives.
 
-Candidates are long runs of key characters, and shorter values right after an assignment to a
-name such as ``token``.  Each is described by its length, its changes between letters, digits
+Candidates are all long runs of key characters, whatever stands around them, whole values right
+after an assignment to a name such as ``token``, and passwords in URLs.  Each is described by its length, its changes between letters, digits
 and capitals, the share of it that dictionary words cover, its path, and the words around it.
 A random forest trained on labelled findings decides which candidates are secrets.
 
@@ -15,12 +15,25 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm.common import ascii_lower, broadcast_if_small, free_names, let, split_words, store, text_key
+from flowlab.llm.common import ascii_lower, broadcast_if_small, free_names, let, store, text_key
 from flowlab.session import new_work_dir
 from flowlab.sources.tables import read_table
 
 NAMES = "key|token|secret|passw|pwd|auth|cred|api|bearer|private"
-VALUE = "[A-Za-z0-9+/_=.~-]"
+VALUE = "[A-Za-z0-9+/_.~-]"
+RUN_END = "[A-Za-z0-9+/_-]={0,2}"  # a full stop after a key is not part of it; padding is
+# Sixteen or more key characters with a digit.  They start only where no run goes on, so long runs are read once.
+LONG_RUN = f"(?<!{VALUE})(?=[A-Za-z+/_.~-]*+[0-9])({VALUE}{{15,}}{RUN_END})"
+# What follows an assignment to a name: all between quotes, else the word if it ends the assignment, else the
+# first run of key characters in it.  Or the password in a URL.
+ASSIGNED = (
+    f"([=:](?<=(?i:{NAMES})[A-Za-z0-9_-]{{0,64}}\\\\?[\"'`]?\\]?\\s{{0,8}}[=:])[=>]?\\s*+(?:(?i:bearer|basic|token)\\s++)?)"
+    "(?:(\\\\?[\"'`])((?:(?!\\2)(?:\\\\.|[^\\\\\\r\\n]))++)(?=\\2)"
+    "|([^\\s\"'`=,;(){}\\[\\]<>\\\\]{7,}[^\\s\"'`=,;(){}\\[\\]<>\\\\.:?])(?=[.:?]*+(?:[\\s,;)}\\]]|$))"
+    f"|([\"'`]?)({VALUE}{{7,}}{RUN_END}))"
+    "|(://[^\\s/:@\"'`<>]*+:)([^\\s/\"'`<>]+)(?=@)"
+)
+BESIDE = 160  # characters on each side of a value that describe it
 MASK = "[SECRET]"
 # Every dictionary has these, however few texts there are.
 COMMON_WORDS = (
@@ -40,28 +53,34 @@ FEATURES = [
 
 
 def candidates(text: Column) -> Column:
-    """An array of (value, word, before, after): what may be a secret in a whole text.
+    """An array of (value, word, before, after): all that may be a secret in a whole text.
 
-    ``word`` is the value with what clings to it; ``before`` holds the two words ahead.
+    ``word`` is the value with its quotes, or the @ after it; ``before`` holds up to two words ahead in the
+    same field, ``after`` the next word.
     """
 
-    def of_words(w: Column) -> Column:
+    def marked(pattern: str, kept: str, value: str) -> Column:
+        # Texts are cut at the marks, so that every second piece is a value.
+        plain = F.replace(F.coalesce(text, F.lit("")), F.lit("\0"), F.lit("\n"))
+        return F.split(F.regexp_replace(plain, pattern, f"{kept}\0{value}\0"), "\0")
+
+    def of_pieces(p: Column) -> Column:
         def look(x: Column, i: Column) -> Column:
-            before = F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1))
-            value = F.regexp_extract(x, f"({VALUE}{{8,}})[^A-Za-z0-9]*$", 1)
-            likely = (F.length(value) >= 16) & value.rlike("[0-9]")
-            named = ascii_lower(F.concat(before, F.lit(" "), x)).rlike(f"({NAMES})[a-z_]*[\"']?\\s*[=:]")
+            left = F.right(F.concat_ws("", F.get(p, i - 3), F.get(p, i - 2), F.get(p, i - 1)), F.lit(BESIDE))
+            right = F.substring(F.concat_ws("", F.get(p, i + 1), F.get(p, i + 2), F.get(p, i + 3)), 1, BESIDE)
             return F.when(
-                (F.length(x) >= 8) & (likely | ((F.length(value) >= 8) & named)),
-                F.struct(value.alias("value"), x.alias("word"), before.alias("before"), F.coalesce(F.get(w, i + 1), F.lit("")).alias("after")),
+                (i % 2 == 1) & (F.length(x) >= 8),
+                F.struct(
+                    x.alias("value"),
+                    F.concat(F.regexp_extract(left, "[\"'`]$", 0), x, F.regexp_extract(right, "^[\"'`@]", 0)).alias("word"),
+                    F.regexp_extract(left, "([^\\s,;&?{}()]*\\s*[^\\s,;&?{}()]*?)\\s*\\\\?[\"'`]?$", 1).alias("before"),
+                    F.regexp_extract(right, "^\\S*\\s+(\\S*)", 1).alias("after"),
+                ),
             )
 
-        return F.filter(F.transform(w, look), lambda c: c.isNotNull())
+        return F.filter(F.transform(p, look), lambda c: c.isNotNull())
 
-    # Most texts have neither a digit inside a long run nor an assignment, and are not cut into words.
-    text = F.coalesce(text, F.lit(""))
-    worth = text.rlike(f"{VALUE}{{7}}[0-9]|[0-9]{VALUE}{{7}}|(?i:{NAMES})[A-Za-z_]*[\"']?\\s*[=:]")
-    return F.when(worth, let(split_words(text), of_words)).otherwise(F.filter(F.array(F.struct(*[F.lit("").alias(c) for c in ("value", "word", "before", "after")])), lambda c: F.lit(False)))
+    return F.concat(let(marked(LONG_RUN, "", "$1"), of_pieces), let(marked(ASSIGNED, "$1$2$5$7", "$3$4$6$8"), of_pieces))
 
 
 def dictionary(docs: DataFrame, text: str = "text", least: int = 3) -> DataFrame:
@@ -105,7 +124,6 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     Both are built around dictionary words, from hashes, so that they are the same in every run.
     ``label`` is 1 for secrets.
     """
-    few = words.orderBy(F.xxhash64("word"), "word").limit(number // 12)  # a bounded sample of the dictionary
     hexes = F.sha2("word", 256)
     mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "=", "")
 
@@ -115,7 +133,8 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
 
     name = pick("token", "api_key", "secret", "password", "AUTH_TOKEN", "key")
     word, digits = F.col("word"), F.regexp_replace(hexes, "[a-f]", "")
-    # Twelve kinds: (value, what stands before it, quoted, label).
+    symbols = F.concat(F.substring(mixed, 1, 4), pick("&", "#", "!", "$"), F.substring(mixed, 5, 5), pick("!", "%", "*", "?"), F.substring(mixed, 10, 2))
+    # (value, what stands before it, quoted, label)
     kinds = [
         (F.substring(hexes, 1, 40), F.concat(name, F.lit(" =")), True, 1),
         (F.substring(hexes, 1, 32), F.concat(name, F.lit(":")), True, 1),
@@ -129,17 +148,30 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
         (F.substring(digits, 1, 18), F.concat(word, F.lit(" "), word), False, 0),
         (F.concat(F.lit("2024-05-17T"), F.substring(digits, 1, 6), F.lit("."), word), F.lit("date:"), False, 0),
         (F.concat(word, word, word), F.concat(name, F.lit(" =")), False, 0),
+        (symbols, F.lit("password ="), True, 1),
+        (symbols, F.concat(name, F.lit("=")), False, 1),
+        (F.substring(hexes, 3, 40), F.concat(name, F.lit("=")), False, 1),
+        (F.concat(word, F.lit(" "), word, F.lit(" "), word), F.concat(name, F.lit(":")), True, 0),
+    ]
+    # The same with an @ behind: passwords in URLs, and mail addresses.
+    at_host = [
+        (symbols, F.concat(F.lit("https://"), word, F.lit(":")), 1),
+        (F.substring(mixed, 1, 14), F.concat(F.lit("https://"), word, F.lit(":")), 1),
+        (F.concat(word, F.lit("."), word, F.substring(digits, 1, 4)), F.concat(word, F.lit(" "), word), 0),
     ]
+    clinging = [(v, F.concat(F.lit('"'), v, F.lit('"')) if quoted else v, before, label) for v, before, quoted, label in kinds]
+    clinging += [(v, F.concat(v, F.lit("@")), before, label) for v, before, label in at_host]
+    few = words.orderBy(F.xxhash64("word"), "word").limit(number // len(clinging))  # a bounded sample of the dictionary
     made = [
         F.struct(
             value.alias("value"),
-            (F.concat(F.lit('"'), value, F.lit('"')) if quoted else value).alias("word"),
+            around.alias("word"),
             before.alias("before"),
             word.alias("after"),
             F.concat(pick("src/", "test/", "conf/"), word).alias("path"),
             F.lit(float(label)).alias("label"),
         )
-        for value, before, quoted, label in kinds
+        for value, around, before, label in clinging
     ]
     return few.select(F.explode(F.array(*made)).alias("f")).select("f.*")
 

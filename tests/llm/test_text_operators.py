@@ -284,6 +284,24 @@ def test_secrets(docs, empty):
     assert secret_scan.mask_secrets(empty).count() == 0
 
 
+def test_secrets_inside_words(spark):
+    # Keys and passwords are made up for the test.
+    key, password = hashlib.sha1(b"y").hexdigest(), "tR4&x#Lq9!vZ"
+    texts = [
+        '{"token":"%s","user":"bob"}' % key, "see https://host/?token=%s&user=bob now" % key, "key=%s,region=x" % key,
+        "clone https://bob:%s@host/path" % "kX93vbQz71Lm", "clone https://bob:%s@host/path" % password,
+        'db_password = "%s" # local' % password, '{"user":"bob","password":"%s","port":1}' % password, "PASSWORD=%s\nPORT=1" % password,
+        '{"token":"%s","secret":"%s"}' % (key, key[::-1]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    masked = [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
+    hidden = [key, key[::-1], password, "kX93vbQz71Lm"]
+    assert masked == [re.sub("|".join(map(re.escape, hidden)), "[SECRET]", t) for t in texts]
+    harmless = ["write to john.smith.the.second2024@example.com", "https://host/a/long/path/to/page-2024/view", 'api: "the old road to the river"']
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(harmless)], "doc_id long, text string")
+    assert [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == harmless
+
+
 def test_forest_on_held_out_findings(docs):
     words = secret_scan.dictionary(docs, least=1)
     described = secret_scan.describe(secret_scan.made_up_findings(words), words)
