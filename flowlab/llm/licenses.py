@@ -2,7 +2,8 @@
 
 Words that occur once in both a text region and a license template anchor the alignment.
 The longest increasing run of anchors is kept, the gaps between them are aligned the same
-way, and the share of template words aligned is the coverage.
+way, and the share of template words aligned is the coverage.  The words that tell licenses
+apart, their names and versions, must all be aligned.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 
 from flowlab.sources.tables import read_table
 
-# Public license notices: a license identifier and a text that grants it.
+# Public license notices: a license identifier and a text that grants it.  Braces hold the names and
+# versions that tell the license from others.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the {Apache} License, Version {2}.0"),
     (
         "Apache-2.0",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache} License, Version {2}.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Released under the {MIT} License"),
+    ("MIT", "Licensed under the {MIT} License"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -43,18 +45,18 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public} License, version {3}"),
     (
         "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
+        "Public} License as published by the Free Software Foundation, either version {3} of the License",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public} License, v. {2}.0"),
+    ("CC-BY-4.0", "Licensed under {CC BY 4}.0"),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4}.0"),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4}.0"),
 ]
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"\b[vV](?=\d)|\w+")  # v2 is two words, as in v. 2
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -97,33 +99,61 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class LicenseFinder:
     def __init__(self, templates: list[tuple[str, str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, WORD.findall(text.lower())) for name, text in templates]
+        self.templates = []
+        for name, text in templates:
+            telling, words = [], []
+            for k, part in enumerate(re.split(r"\{(.*?)\}", text)):
+                own = WORD.findall(part.lower())
+                if k % 2 and own:
+                    telling.append(range(len(words), len(words) + len(own)))
+                words += own
+            self.templates.append((name, words, telling))
+
+    @staticmethod
+    def _tells(region: list[str], pairs: list[tuple[int, int]], telling: list[range]) -> bool:
+        """Whether each name and version is aligned without a gap, and no other number is the version."""
+        at = {j: i for i, j in pairs}
+        if not all(j in at and at[j] - at[own[0]] == j - own[0] for own in telling for j in own):
+            return False
+        aligned = set(at.values())
+        between = range(at[telling[0][0]], at[telling[-1][-1]]) if telling else ()
+        return not any(region[i].isdigit() and i not in aligned for i in between)
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, begin, end) of notices in a whole text, in characters, that don't overlap."""
         text = text or ""
         found, words, spans, places = [], None, [], defaultdict(list)
         present = set(WORD.findall(text.lower()))
-        for name, template in self.templates:
+        for name, template, telling in self.templates:
             most_missing = int(len(template) * (1 - self.coverage) + 1e-9)
-            if sum(w not in present for w in template) > most_missing:
+            needed = [k for own in telling for k in own]
+            if sum(w not in present for w in template) > most_missing or any(template[k] not in present for k in needed):
                 continue
             if words is None:
                 spans = [m.span() for m in WORD.finditer(text)]
                 words = [text[i:j].lower() for i, j in spans]
                 for i, w in enumerate(words):
                     places[w].append(i)
-            # A notice has at least one of any ``most_missing`` + 1 template words: take the rarest in this text.
-            cues = sorted(range(len(template)), key=lambda k: (len(places[template[k]]), k))[: most_missing + 1]
+            # A notice has every telling word, and at least one of any ``most_missing`` + 1 others: take the rarest in this text.
+            cues = sorted(needed or range(len(template)), key=lambda k: (len(places[template[k]]), k))[: 1 if needed else most_missing + 1]
             slack = len(template) // 4 + 2
-            for begin in sorted({max(0, i - k - slack) for k in cues for i in places[template[k]]}):
-                region = words[begin : begin + len(template) + 2 * slack]
+            regions = set()
+            for k in cues:
+                at = places[template[k]]
+                for i, before, after in zip(at, [-1, *at], [*at[1:], len(words)]):
+                    begin, end = max(0, i - k - slack), i - k + len(template) + slack
+                    regions.add((begin, end))
+                    if before >= begin or after < end:
+                        # Parts of a repeated notice leave no word that occurs once: also look without them.
+                        regions |= {(max(0, i - k), i - k + len(template)), (max(begin, before + 1), min(end, after))}
+            for begin, end in sorted(regions):
+                region = words[begin:end]
                 pairs = align(region, template)
-                if len(pairs) >= len(template) - most_missing:
+                if len(pairs) >= len(template) - most_missing and self._tells(region, pairs, telling):
                     first, last = spans[begin + pairs[0][0]], spans[begin + pairs[-1][0]]
                     found.append((len(pairs), len(pairs) / len(template), name, first[0], last[1]))
         kept: list[tuple[str, float, int, int]] = []
-        for _, share, name, begin, end in sorted(found, key=lambda f: (-f[1] * f[0], f[3], f[2])):
+        for _, share, name, begin, end in sorted(found, key=lambda f: (-f[1] * f[0], f[4] - f[3], f[3], f[2])):
             if all(end <= b or begin >= e for _, _, b, e in kept):
                 kept.append((name, share, begin, end))
         return sorted(kept, key=lambda f: f[2])

@@ -326,6 +326,32 @@ def test_licenses(spark, empty):
     assert licenses.license_notices(empty.select("doc_id", "text")).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Released under the BSD License", []), ("Licensed under the Zlib License", []),
+        ("This work is licensed under the GNU General Public License, version 2", []),
+        ("This work is licensed under the GNU General Public License, version 2. 3 more", []),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", []),
+        ("This work is licensed under the GNU General Public License v3", ["GPL-3.0"]),
+        ("Licensed under the Apache License, Version 1.1", []), ("Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+        ("Licensed under CC BY 3.0", []), ("Licensed under CC BY-ND 4.0", []), ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ],
+)
+def test_names_and_versions_tell_licenses_apart(text, names):
+    assert [f[0] for f in licenses.LicenseFinder(licenses.TEMPLATES, 0.8).find(f"a b {text}\nc d")] == names
+
+
+@pytest.mark.parametrize("changed", [("", ""), ("under the", "under the open"), ("under the", "under")])
+def test_repeated_notices_are_all_found(changed):
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, 0.8)
+    for name, template in licenses.TEMPLATES:
+        line = re.sub("[{}]", "", template).replace(*changed) if changed[0] else re.sub("[{}]", "", template)
+        text = "\n".join([line] * 5)
+        want = [(name, k * (len(line) + 1)) for k in range(5)]
+        assert [(f[0], f[2]) for f in finder.find(text)] == want, line
+
+
 def test_patience_alignment():
     a, b = "x the quick brown fox the end".split(), "the quick red fox the end y".split()
     assert [a[i] for i, _ in licenses.align(a, b)] == "the quick fox the end".split()
