@@ -6,19 +6,19 @@ training texts.  Weighting mixes the estimates of all depths: a context's own es
 the product of its longer contexts' are each believed as far as they explained the training
 texts.  The sum of the log probabilities is the code length.
 
-Contexts that make up less than ``RAREST`` of all training positions are not told apart but
-counted together, as one more context beside their siblings.  So the model has a bounded size for
-any corpus, and every position of every training text counts.
+Every context of the training texts counts, however rare it is.  The model is a table: tasks weigh all
+contexts that end in the same three bytes, the few shorter ones are weighed after them, and the texts
+are joined with the scores of what occurs in them.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +26,11 @@ from flowlab.llm.common import ascii_lower, split_words, store
 from flowlab.sources.tables import read_table
 
 DEPTH = 5
-RAREST = 1.5e-5
+TOP = 2  # contexts of at most so many bytes go to every task: no corpus has more than 65,793
+BUCKET = 1 << 18  # different grams that are weighed at a time
 COMMON = 1e-6  # share of all tokens from which a word's count is sent to every task: at most a million words
 CHUNK = 1 << 22  # bytes that are held as numbers at a time
-STRETCH = 1024  # bytes scored one after the other; stretches run side by side
+BATCH = 1 << 24  # characters of texts that are looked up together
 
 
 def grams(text: bytes, depth: int = DEPTH, before: bytes = b"") -> np.ndarray:
@@ -41,31 +42,42 @@ def grams(text: bytes, depth: int = DEPTH, before: bytes = b"") -> np.ndarray:
     return out
 
 
-def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, back = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(back, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
-def count_grams(batches, depth: int = DEPTH):
-    """The grams of a task's texts, each once with its count."""
-    found, waiting, held = [], [], 0
-    for batch in batches:
-        for text in batch["text"]:
-            data = (text or "").encode("utf-8", "surrogatepass")
-            for k in range(0, len(data), CHUNK):
-                waiting.append(grams(data[k : k + CHUNK], depth, data[max(0, k - depth) : k]))
-                held += len(waiting[-1])
-                if held >= CHUNK:
-                    found.append(np.unique(np.concatenate(waiting), return_counts=True))
-                    waiting, held = [], 0
-                    if len(found) == 8:
-                        found = [_counted(found)]
-    if waiting:
-        found.append(np.unique(np.concatenate(waiting), return_counts=True))
-    if found:
-        keys, n = _counted(found)
-        for k in range(0, len(keys), 1 << 17):
-            yield pd.DataFrame({"gram": keys[k : k + (1 << 17)], "n": n[k : k + (1 << 17)]})
+def text_grams(text: str | None, depth: int = DEPTH):
+    """The grams of a text, at most CHUNK at a time."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    for k in range(0, len(data), CHUNK):
+        yield grams(data[k : k + CHUNK], depth, data[max(0, k - depth) : k])
+
+
+def in_batches(frames):
+    """Number the texts of a task by batches of about BATCH characters."""
+    first, read = TaskContext.get().partitionId() << 32, 0
+    for frame in frames:
+        ends = read + np.cumsum([len(t or "") for t in frame["text"]], dtype=np.int64)
+        read = int(ends[-1]) if len(ends) else read
+        yield frame.assign(batch=first + ends // BATCH)
+
+
+def count_grams(frames, depth: int = DEPTH):
+    """The different grams of each batch, with their counts in texts that are learned from."""
+    for frame in frames:
+        for batch, texts in frame.groupby("batch"):
+            parts = []
+            for held_out, own in texts.groupby("held_out"):
+                waiting, held = [], 0
+                for found in (g for text in own["text"] for g in text_grams(text, depth)):
+                    waiting.append(found)
+                    held += len(found)
+                    if held >= CHUNK:
+                        parts.append((*np.unique(np.concatenate(waiting), return_counts=True), not held_out))
+                        waiting, held = [], 0
+                if waiting:
+                    parts.append((*np.unique(np.concatenate(waiting), return_counts=True), not held_out))
+            if parts:
+                keys, back = np.unique(np.concatenate([k for k, _, _ in parts]), return_inverse=True)
+                n = np.bincount(back, np.concatenate([n * learned for _, n, learned in parts]), len(keys)).astype(np.int64)
+                for k in range(0, len(keys), 1 << 17):
+                    yield pd.DataFrame({"batch": batch, "gram": keys[k : k + (1 << 17)], "n": n[k : k + (1 << 17)]})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -77,136 +89,84 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(steps)
 
 
-def _bits(counts: np.ndarray) -> np.ndarray:
-    """(contexts, 255, 2): how often each binary decision was 0 and 1, from counts of 256 bytes."""
-    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, 128 >> k).sum(axis=3, dtype=np.float64) for k in range(8)], axis=1)
-
+def _decisions(found: np.ndarray, n: np.ndarray, bit: int):
+    """One of the eight decisions, from sorted grams: its contexts with the bits before it, how often it was
+    0 and 1 there, and each gram's place among them."""
+    keys = found >> (8 - bit)
+    new = np.diff(keys, prepend=-1) != 0
+    first = np.flatnonzero(new)
+    ones = np.add.reduceat(n * (found >> (7 - bit) & 1), first)
+    return keys[first], np.add.reduceat(n, first) - ones, ones, np.cumsum(new) - 1
 
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each context and decision: the log probability of what was counted, and that of a 1 next."""
-    evidence, one = np.empty((len(counts), 255)), np.empty((len(counts), 255), np.float32)
-    for k in range(0, len(counts), 512):
-        bits = _bits(counts[k : k + 512])
-        zeros, ones = bits[..., 0] + 0.5, bits[..., 1] + 0.5
-        evidence[k : k + 512] = _log_gamma(zeros) + _log_gamma(ones) - _log_gamma(zeros + ones) - math.log(math.pi)
-        one[k : k + 512] = ones / (zeros + ones)
-    return evidence, one
 
+def _weigh(keys, zeros, ones, split, bit: int, depths: range):
+    """Weigh contexts against their longer ones, whose log probabilities add up to ``split``.
 
-@dataclass(frozen=True)
-class ContextTree:
-    """``scores[state, byte]``: log10 probability of a byte; ``following[state, byte]``: the next state.
-
-    A state is the longest context known of what was read; state 0 is the empty one and ``begin``
-    that of a text's beginning.
+    Returns (depth, keys, probability of a 1, weight, seen) for each depth, the shortest first, and what
+    the contexts one byte shorter need.
     """
-
-    scores: np.ndarray
-    following: np.ndarray
-    begin: int
-
-    @classmethod
-    def build(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From ``levels[d]``: contexts of d bytes, sorted, and the counts of the 256 bytes after each."""
-        parents = [np.zeros(1, np.int64)]
-        for d in range(1, len(levels)):
-            parents.append(np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)))
-        longer, own = None, []
-        for d in range(len(levels) - 1, -1, -1):
-            counts = levels[d][1]
-            evidence, one = _estimates(counts)
-            if longer is None:
-                weighted, stop = evidence, np.ones_like(one)
-            else:
-                children, child_counts, up = longer
-                split, rest = np.zeros_like(evidence), counts.copy()
-                np.add.at(split, up, children)
-                np.add.at(rest, up, -child_counts)
-                split += _estimates(rest)[0]
-                weighted = np.logaddexp(evidence, split) - math.log(2)
-                stop = np.exp(evidence - math.log(2) - weighted).astype(np.float32)
-            longer = weighted, counts, parents[d]
-            own.append((one, stop))
-        mixed, left, scores = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32), []
-        for (one, stop), up in zip(reversed(own), parents):
-            mixed, left = mixed[up] + left[up] * stop * one, left[up] * (1 - stop)
-            chance = np.clip(mixed + left * one, 1e-7, 1 - 1e-7)
-            total = np.zeros((len(one), 256), np.float32)
-            for k in range(8):
-                at = chance[:, (1 << k) - 1 : (2 << k) - 1]
-                total += np.repeat(np.log10(np.stack([1 - at, at], axis=2)).reshape(len(one), 2 << k), 128 >> k, axis=1)
-            scores.append(total)
-        first = np.cumsum([0, *(len(k) for k, _ in levels)])
-        keys = [k for k, _ in levels]
-        begin = int(cls._longest(keys, first, np.zeros(1, np.int64))[0])
-        return cls(np.concatenate(scores), cls._automaton(keys, first), begin)
-
-    @staticmethod
-    def _longest(keys: list[np.ndarray], first: np.ndarray, read: np.ndarray) -> np.ndarray:
-        """The state of the longest known context at the end of what was read."""
-        state = np.zeros(len(read), np.int32)
-        for d in range(1, len(keys)):
-            if len(keys[d]):
-                want = read & ((1 << 8 * d) - 1)
-                at = np.minimum(np.searchsorted(keys[d], want), len(keys[d]) - 1)
-                state = np.where(keys[d][at] == want, first[d] + at, state).astype(np.int32)
-        return state
-
-    @classmethod
-    def _automaton(cls, keys: list[np.ndarray], first: np.ndarray) -> np.ndarray:
-        out = np.empty((first[-1], 256), np.min_scalar_type(int(first[-1])))
-        for d, own in enumerate(keys):
-            for k in range(0, len(own), 1024):
-                read = (own[k : k + 1024, None] << 8 | np.arange(256)).ravel()
-                # A context of d bytes and one more byte has at most d + 1 known bytes.
-                out[first[d] + k :][: len(read) // 256] = cls._longest(keys[: d + 2], first, read).reshape(-1, 256)
-        return out
-
-    def score(self, texts: list[bytes], depth: int) -> np.ndarray:
-        """Log10 probability of each text.
-
-        The state depends on the last ``depth`` bytes alone, so texts are cut into stretches that
-        first read those bytes and then score side by side.
-        """
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        pieces = -(-sizes // STRETCH)
-        text = np.repeat(np.arange(len(texts)), pieces)
-        begin = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
-        offset, left = (np.cumsum(sizes) - sizes)[text] + begin, np.minimum(STRETCH, sizes[text] - begin)
-        order = np.argsort(-left, kind="stable")  # the shorter ones drop out from the end
-        text, begin, offset, left = text[order], begin[order], offset[order], left[order]
-        state = np.full(len(text), self.begin, np.int32)
-        later = begin > 0
-        for k in range(depth, 0, -1):
-            state[later] = self.following[state[later], data[offset[later] - k]]
-        total = np.zeros(len(text))
-        scores, following = self.scores.ravel(), self.following.ravel()
-        live = np.searchsorted(-left, -np.arange(STRETCH), side="left")
-        for k in range(int(left.max(initial=0))):
-            n = live[k]
-            at = state[:n].astype(np.int64) * 256 + data[offset[:n] + k]
-            total[:n] += scores[at]
-            state[:n] = following[at]
-        return np.bincount(text, total, len(texts))
-
-
-def train(docs: DataFrame, depth: int = DEPTH, rarest: float = RAREST, text: str = "text") -> ContextTree:
-    """Learn from all texts of ``docs``.  The model holds at most 1 / ``rarest`` contexts of each length."""
-    counted = docs.select(docs[text].alias("text")).mapInPandas(lambda b: count_grams(b, depth), "gram long, n long")
-    counted = store(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = counted.agg(F.sum("n")).first()[0] or 0
     levels = []
-    for d in range(depth + 1):
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * d) - 1))
-        after = counted.groupBy(context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
-        common = after.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") >= rarest * total).select("context")
-        rows = after.join(common, "context", "left_semi").toArrow()
-        keys, at = np.unique(rows["context"].to_numpy(), return_inverse=True)
-        counts = np.zeros((max(len(keys), int(d == 0)), 256))
-        counts[at, rows["byte"].to_numpy()] = rows["n"].to_numpy()
-        levels.append((keys if d else np.zeros(1, np.int64), counts))
-    return ContextTree.build(levels)
+    for d in depths:
+        evidence = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+        weighted = evidence if split is None else np.logaddexp(evidence, split) - math.log(2)
+        stop = np.ones(len(keys)) if split is None else np.exp(evidence - math.log(2) - weighted)
+        levels.append((d, keys, (ones + 0.5) / (zeros + ones + 1.0), stop, zeros + ones > 0))
+        if d:
+            keys, up = np.unique(keys & ((1 << 8 * (d - 1) + bit) - 1), return_inverse=True)
+            zeros, ones, split = (np.bincount(up, x, len(keys)) for x in (zeros, ones, weighted))
+    return levels[::-1], (keys, zeros, ones, split)
+
+
+def _mix(levels, bit: int, above=None):
+    """Mix the estimates down to the longest contexts: (keys, mixed, weight left, estimate of the longest seen)."""
+    for d, keys, one, stop, seen in levels:
+        if above is None:
+            mixed, left, own = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+        else:
+            up = np.searchsorted(above[0], keys & ((1 << 8 * (d - 1) + bit) - 1))
+            mixed, left, own = (x[up] for x in above[1:])
+        above = keys, np.where(seen, mixed + left * stop * one, mixed), np.where(seen, left * (1 - stop), left), np.where(seen, one, own)
+    return above
+
+
+def gram_scores(counted: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(gram, score): log10 probability of each gram's last byte after the others.
+
+    ``counted`` has each gram once, with its count ``n`` in the training texts; grams to score that
+    don't occur there have 0.  ``depth`` is more than TOP.
+    """
+    buckets = counted.count() // BUCKET + 1
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1))
+    grouped = counted.select("gram", "n", F.pmod(F.xxhash64(ending), F.lit(buckets)).alias("bucket")).groupBy("bucket")
+    longer = range(depth, TOP, -1)
+
+    def summary(frame: pd.DataFrame) -> pd.DataFrame:
+        frame, out = frame.sort_values("gram"), []
+        for bit in range(8):
+            *own, _ = _decisions(frame["gram"].to_numpy(), frame["n"].to_numpy(), bit)
+            _, up = _weigh(*own, None, bit, longer)
+            out.append(pd.DataFrame(dict(zip(("key", "zeros", "ones", "split"), up))).assign(bit=bit))
+        return pd.concat(out)[["bit", "key", "zeros", "ones", "split"]]
+
+    sums = grouped.applyInPandas(summary, "bit int, key long, zeros double, ones double, split double").groupBy("bit", "key")
+    rows = sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).toArrow()
+    columns = [rows[c].to_numpy() for c in ("bit", "key", "zeros", "ones", "split")]
+    order = np.lexsort((columns[1], columns[0]))
+    bits, *columns = (c[order] for c in columns)
+    top = [_mix(_weigh(*[c[bits == bit] for c in columns], bit, range(TOP, -1, -1))[0], bit) for bit in range(8)]
+    shorter = counted.sparkSession.sparkContext.broadcast(top)
+
+    def score(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("gram")
+        found, total = frame["gram"].to_numpy(), np.zeros(len(frame))
+        for bit in range(8):
+            *own, at = _decisions(found, frame["n"].to_numpy(), bit)
+            _, mixed, left, last = _mix(_weigh(*own, None, bit, longer)[0], bit, shorter.value[bit])
+            chance = np.clip(mixed + left * last, 1e-7, 1 - 1e-7)[at]
+            total += np.log10(np.where(found >> (7 - bit) & 1, chance, 1 - chance))
+        return pd.DataFrame({"gram": found, "score": total})
+
+    return grouped.applyInPandas(score, "gram long, score double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -224,9 +184,13 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
     Counts of common words go to every task; the rarer words of the texts are joined with theirs.
     """
     docs = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), held_out(docs[doc_id]).alias("held_out"))
+    kind, spark = docs.schema["doc_id"].dataType.simpleString(), docs.sparkSession
+    docs = store(docs.mapInPandas(in_batches, f"doc_id {kind}, text string, held_out boolean, batch long"), "texts")
     learned = docs.filter(~F.col("held_out"))
-    spark = docs.sparkSession
-    tree = spark.sparkContext.broadcast(train(learned, depth))
+    found = docs.select("batch", "held_out", "text").mapInPandas(lambda f: count_grams(f, depth), "batch long, gram long, n long")
+    found = store(found, "grams")
+    known_grams = gram_scores(store(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"), depth)
+    looked_up = found.select("batch", "gram").join(known_grams, "gram")
 
     # The end of a text counts as the empty word.
     words = learned.select(F.explode(F.array_append(split_words(ascii_lower(F.col("text"))), "")).alias("word"))
@@ -237,22 +201,20 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
     common = {w.encode("utf-8", "surrogatepass"): math.log10((n + 0.1) / below) for w, n in zip(rows["word"].to_pylist(), rows["n"].to_pylist())}
     common_words = spark.sparkContext.broadcast(common)
 
-    def score(batches):
+    def score(batch: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
         known, digest = common_words.value, xxhash.xxh64_intdigest
-        for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
-            out = []
-            for t in texts:
-                own = [*t.lower().split(), b""]
-                found = [known.get(w) for w in own]
-                rare = np.array([digest(w, 42) for w, x in zip(own, found) if x is None], "<u8").view("<i8")
-                out.append((len(own), len(own) - len(rare), math.fsum(x for x in found if x is not None), rare))
-            made = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_score", "rare"])
-            made["score"] = tree.value.score(texts, depth)
-            yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), made], axis=1)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInPandas(
+        scores = scores.sort_values("gram")
+        keys, values, out = scores["gram"].to_numpy(), scores["score"].to_numpy(), []
+        for text in batch["text"]:
+            own = [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
+            seen = [known.get(w) for w in own]
+            rare = np.array([digest(w, 42) for w, x in zip(own, seen) if x is None], "<u8").view("<i8")
+            by_tree = math.fsum(values[np.searchsorted(keys, g)].sum() for g in text_grams(text, depth))
+            out.append((len(own), len(own) - len(rare), math.fsum(x for x in seen if x is not None), rare, by_tree))
+        made = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_score", "rare", "score"])
+        return pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), made], axis=1)
+
+    scored = docs.groupBy("batch").cogroup(looked_up.groupBy("batch")).applyInPandas(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_common long, common_score double, rare array<long>, score double"
     )
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")

@@ -246,17 +246,25 @@ def test_chat_round_trip(spark):
 
 
 def test_context_tree_is_a_distribution_and_learns(spark, docs, empty):
-    tree = context_tree.train(docs, depth=3, rarest=1e-3)
-    np.testing.assert_allclose((10.0 ** tree.scores.astype(float)).sum(axis=1), 1, atol=1e-3)
-    text, state, total = TEXTS[10][1].encode()[:5000], tree.begin, 0.0
-    for byte in text:
-        total += tree.scores[state, byte]
-        state = tree.following[state, byte]
-    assert tree.score([b"", text], 3) == pytest.approx([0, total], abs=1e-2)
-    known, noise = prose(1234, 80).encode(), bytes(np.random.default_rng(0).integers(33, 126, 400, np.uint8))
-    a, b = tree.score([known, noise], 3)
-    assert a / len(known) > -0.9 and b / len(noise) < -1.5
-    assert context_tree.train(empty).score([b"ab"], context_tree.DEPTH) == pytest.approx([16 * math.log10(0.5)], abs=1e-3)
+    text = TEXTS[10][1].encode()[:5000]
+    keys, n = np.unique(context_tree.grams(text, 3), return_counts=True)
+    counts = dict(zip(keys.tolist(), n.tolist()))
+    contexts = {k >> 8 for k in keys[::40].tolist()} | {int.from_bytes(b"xyz")}
+    every = {c << 8 | b: 0 for c in contexts for b in range(256)} | counts
+    scores = dict(context_tree.gram_scores(spark.createDataFrame(list(every.items()), "gram long, n long"), 3).collect())
+    for c in contexts:
+        assert sum(10.0 ** scores[c << 8 | b] for b in range(256)) == pytest.approx(1, abs=1e-3)
+
+    out = [i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 10 == 0]
+    known, noise = prose(1234, 80), bytes(np.random.default_rng(0).integers(33, 126, 400, np.uint8)).decode()
+    rare = "Zq7Xv9Kp3W" * 3  # made up: a word that four of the learned texts hold once each
+    learned = [(i, prose(i, 30000) + " Zq7Xv9Kp3WZq7Xv9Kp3W") for i in range(101, 106) if i not in out][:4]
+    more = spark.createDataFrame([*learned, *zip(out, (known, noise, rare))], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs.select("doc_id", "text").union(more)).collect()}
+    assert found[out[0]] / len(known.encode()) > -0.9 and found[out[1]] / len(noise) < -1.5
+    assert found[out[2]] / len(rare) > -0.6
+    alone = spark.createDataFrame([(out[0], "ab")], "doc_id long, text string")
+    assert context_tree.score_texts(alone).first()["score"] == pytest.approx(16 * math.log10(0.5), abs=1e-3)
 
 
 def test_word_scores(docs, empty):
