@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,16 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def byte_slices(text: bytes, size: int = 2 << 20) -> Iterator[bytes]:
+    """A text in slices of about ``size`` bytes, cut at spaces, so that the words of a long one don't pile up."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """The names, with underscores appended until no column of ``df`` has them."""
     taken = {c.lower() for c in df.columns}
