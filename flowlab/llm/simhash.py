@@ -4,12 +4,11 @@ Fingerprints of 64 bits that differ in few bits belong to near copies.  The bits
 into groups, with correlated bits together.  If group i may differ in t(i) bits and the
 t(i) add up to the distance minus the number of groups plus one, two close fingerprints
 always agree within t(i) bits in some group.  Dynamic programming chooses the t(i), which may be
-unequal, for the fewest estimated candidates; -1 leaves a group out.  Candidates are then
-verified on all 64 bits.
+unequal, for the fewest estimated candidates; -1 leaves a group out.
 
-A bucket that many different fingerprints share is not paired up.  Its members meet at
-the fingerprints half-way between them instead, which finds exactly the same links with a
-number of rows in proportion to the members.
+Candidates are the fingerprints that share a bucket.  They are verified on all 64 bits without being
+paired up: two of them are close enough exactly if they meet at a fingerprint half-way between
+them.  So the rows grow with the members of a bucket, not with its pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from flowlab.llm.components import connected_components
 from flowlab.sources.tables import read_table
 
 BITS = 64
-PAIRED = 64  # buckets of more fingerprints than this are not paired up
 
 
 def _fingerprint(text: str | None, shingle: int) -> int:
@@ -145,15 +143,8 @@ def links(prints: DataFrame, max_distance: int = 2, groups: int = 3) -> DataFram
     ]
     members = prints.select("fp", F.explode(F.array(*probes)).alias("e"))
     sizes = members.groupBy("e").count().filter("count > 1")
-    members = store(members.join(sizes, "e"), "buckets")
-    few = members.filter(F.col("count") <= PAIRED)
-    pairs = (
-        few.select("e", F.col("fp").alias("u"))
-        .join(few.select("e", F.col("fp").alias("v")), "e")
-        .filter((F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_distance))
-    )
-    many = members.filter(F.col("count") > PAIRED).select("fp").distinct()
-    return pairs.select("u", "v").union(_meetings(many, max_distance)).distinct()
+    shared = members.join(sizes, "e", "left_semi").select("fp").distinct()
+    return _meetings(store(shared, "candidates"), max_distance).distinct()
 
 
 def _entry(part: int, value: Column, group: list[int]) -> Column:

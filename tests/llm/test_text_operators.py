@@ -96,9 +96,7 @@ def test_near_duplicates(docs, empty):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
-@pytest.mark.parametrize("paired", [64, 2])
-def test_links_connect_all_close_prints(spark, monkeypatch, distance, paired):
-    monkeypatch.setattr(simhash, "PAIRED", paired)  # 2: nearly all buckets take the way for large ones
+def test_links_connect_all_close_prints(spark, distance):
     rng = np.random.default_rng(distance)
     prints = {int(x) for x in rng.integers(-(1 << 62), 1 << 62, 12)}
     for p in list(prints):
