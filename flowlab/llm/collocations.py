@@ -28,7 +28,7 @@ from flowlab.llm.common import byte_slices, store
 from flowlab.sources.tables import read_table
 
 SHARDS = 10
-CHUNK = 24 << 20  # bytes of text that a task counts at a time
+CHUNK = 10 << 20  # bytes of text that a task counts at a time
 SLOTS = 1 << 26  # bits that tell which phrases can be frequent
 
 # A-Z become a-z.  Punctuation and line breaks end a piece; phrases don't cross them.
@@ -40,14 +40,14 @@ class _Chunk:
     """The texts of one language as word numbers; 0 stands between pieces."""
 
     def __init__(self):
-        self.words, self.ids = {BREAK: 0}, [np.zeros(1, np.int64)]
+        self.words, self.ids = {BREAK: 0}, [np.zeros(1, np.int32)]
 
     def add(self, text: bytes) -> None:
         for part in byte_slices(text.translate(_PLAIN) + BREAK):
             found = part.replace(BREAK, b" \xff ").split()
             for word in set(found).difference(self.words):
                 self.words[word] = len(self.words)
-            self.ids.append(np.fromiter(map(self.words.__getitem__, found), np.int64, len(found)))
+            self.ids.append(np.fromiter(map(self.words.__getitem__, found), np.int32, len(found)))
 
     def phrases(self, sizes: range, possible: Callable) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """(phrases, how often they occur) of each size whose shorter parts are possible."""
@@ -58,11 +58,12 @@ class _Chunk:
                 counts = np.bincount(ids, minlength=len(words))[1:]
             else:
                 whole = (at[:-1] > 0) & (at[1:] > 0)
-                code = at[:-1][whole] * len(words) + ids[size - 1 :][whole]
+                code = at[:-1][whole].astype(np.int64) * len(words) + ids[size - 1 :][whole]
                 codes, number, counts = np.unique(code, return_inverse=True, return_counts=True)
                 joined = pc.binary_join_element_wise(texts.take(codes // len(words)), words.take(codes % len(words)), b" ")
-                texts, at = pa.concat_arrays([words[:1], joined]), np.zeros(len(whole), np.int64)
+                texts, at = pa.concat_arrays([words[:1], joined]), np.zeros(len(whole), np.int32)
                 at[whole] = number + 1
+                del code, codes, number
             if size in sizes:
                 yield texts[1:], counts
             else:

@@ -46,7 +46,7 @@ def brute_collocations(rows, least, top):
     return {(lang, k, p.decode(), -a, l, r, totals[lang], -s) for lang, own in found.items() for k, (s, a, p, l, r) in enumerate(sorted(own)[:top], 1)}
 
 
-@pytest.mark.parametrize("least, top, chunk", [(8, 50, 24 << 20), (30, 2000, 1000)])
+@pytest.mark.parametrize("least, top, chunk", [(8, 50, 10 << 20), (30, 2000, 1000)])
 def test_collocations(spoken, monkeypatch, least, top, chunk):
     monkeypatch.setattr(collocations, "CHUNK", chunk)
     found = collocations.collocations(spoken, least, top=top)
