@@ -2,10 +2,10 @@
 
 Mail addresses, network addresses, card numbers and phone numbers are found by their form.  Other words can
 still tell whose text it is: a name that the corpus hardly uses except beside one mail address reveals
-that address after it is masked.  The corpus measures this.  If t texts hold a word and it stands beside a
-value in c of the value's v different surroundings, then log2(t / c) bits are left to guess the value from the word.
+that address after it is masked.  The corpus measures this.  If t documents hold a word and it stands beside a
+value in c of the v documents with that value, then log2(t / c) bits are left to guess the value from the word.
 Words that leave less than one bit are removed, and words that leave less than three are replaced by the kind of
-word they are.  Both must tell something at all: of n texts, a word tells log2(n c / (t v)) bits, one at least.
+word they are.  Both must tell something at all: of n documents, a word tells log2(n c / (t v)) bits, one at least.
 
 Everything runs as DataFrame expressions inside the JVM.
 """
@@ -121,17 +121,19 @@ def _terms(text: Column) -> Column:
 def revealing_terms(values: DataFrame, texts: DataFrame, support: int) -> DataFrame:
     """(value, term, bits): words beside a value that leave less than GENERALISE bits to guess it.
 
-    ``values`` has value, beside (its surroundings) and term; ``texts`` has key and text.  Words seen
-    beside a value in fewer than ``support`` different surroundings are no evidence.
+    ``values`` has value, beside (its surroundings), term, key and copies (documents with this text); ``texts`` has
+    one text per document.  Words seen beside a value in fewer than ``support`` different surroundings are no evidence.
     """
-    own = values.select("value", "beside").distinct().groupBy("value").agg(F.count("*").alias("places")).filter(F.col("places") >= support)
-    seen = values.distinct().groupBy("value", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= support)
-    seen = store(seen.join(own, "value"), "terms-beside-values")
+
+    def documents(n: str, *by: str) -> DataFrame:
+        return values.select(*by, "key", "copies").distinct().groupBy(*by).agg(F.sum("copies").alias(n))
+
+    seen = values.select("value", "term", "beside").distinct().groupBy("value", "term").count().filter(F.col("count") >= support)
+    seen = store(seen.join(documents("together", "value", "term"), ["value", "term"]).join(documents("with_value", "value"), "value"), "terms-beside-values")
     wanted = broadcast_if_small(store(seen.select("term").distinct(), "terms"))
-    used = texts.select("key", F.explode(_terms(ascii_lower(F.col("text")))).alias("term")).join(wanted, "term")
-    used = used.distinct().groupBy("term").agg(F.count("*").alias("texts"))
-    left = F.log2(F.greatest(F.col("texts") / F.col("together"), F.lit(1.0)))
-    value = F.log2(texts.select("key").distinct().count() / F.col("places"))
+    used = texts.select(F.explode(_terms(ascii_lower(F.col("text")))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("used"))
+    left = F.log2(F.col("used") / F.col("together"))
+    value = F.log2(texts.count() / F.col("with_value"))
     return seen.join(used, "term").filter((left < GENERALISE) & (value - left >= TELLS)).select("value", "term", left.alias("bits"))
 
 
@@ -144,12 +146,13 @@ def personal_data(docs: DataFrame, text: str = "text", support: int = 3) -> Data
     texts = docs.select(text_key(docs[text]).alias("key"), F.coalesce(docs[text], F.lit("")).alias("text"))
     found = texts.withColumn("spans", personal_spans(F.col("text"))).filter(F.size("spans") > 0)
     beside = F.transform("spans", lambda s: _surroundings(F.col("text"), s))
-    found = store(found.select("key", "spans", beside.alias("beside")).dropDuplicates(["key"]), "personal-data")
+    found = found.select("key", "spans", beside.alias("beside")).groupBy("key")
+    found = store(found.agg(F.any_value("spans").alias("spans"), F.any_value("beside").alias("beside"), F.count("*").alias("copies")), "personal-data")
 
-    each = found.select("key", F.explode(F.arrays_zip("spans", "beside")).alias("x"))
+    each = found.select("key", "copies", F.explode(F.arrays_zip("spans", "beside")).alias("x"))
     plain = F.when(F.col("x.spans.nth") < 2, ascii_lower(F.col("x.spans.value"))).otherwise(_digits(F.col("x.spans.value")))
-    each = each.select("key", plain.alias("value"), F.xxhash64("x.beside").alias("beside"), F.explode(_terms(F.col("x.beside"))).alias("term"))
-    telling = revealing_terms(each.select("value", "beside", "term"), texts, support)
+    each = each.select("key", "copies", plain.alias("value"), F.xxhash64("x.beside").alias("beside"), F.explode(_terms(F.col("x.beside"))).alias("term"))
+    telling = revealing_terms(each, texts, support)
     words = each.join(telling, ["value", "term"]).groupBy("key", "term").agg(F.min("bits").alias("bits"))
     words = store(words.groupBy("key").agg(*[F.sort_array(F.collect_list(F.when(own, F.col("term")))).alias(k) for k, own in (("removed", F.col("bits") < REMOVE), ("generalised", F.col("bits") >= REMOVE))]), "telling-words")
 
