@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowlab.functions.time import bound, between_days, in_years, year_start
 from flowlab.operators.aggregates import best_per_group, count_when, rows_at_max, single_value_groups, top_k
 from flowlab.operators.dimensions import attach_activity
+from flowlab.operators.timelines import running
 from flowlab.session import use_utc
 from flowlab.sources.tables import read_table
 
@@ -148,6 +149,26 @@ def approx_distinct_viewers(watched: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def peak_concurrent_viewers(watched: DataFrame) -> DataFrame:
+    """(mid, viewers, peak_ts): the most people who watched a movie at once, and when that was first reached.
+
+    A viewing runs up to, not including, its end; one without an end after its start is ignored.  A user's overlapping
+    viewings of a movie count once: only the begin and end of each unbroken stretch change the number of viewers.
+    """
+    viewings = watched.filter(F.col("end_ts") > F.col("start_ts"))
+    own = Window.partitionBy("mid", "username").orderBy("start_ts", "end_ts")
+    until = F.max("end_ts").over(own.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.max("end_ts").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    then = F.lead("start_ts").over(own)
+    begins = F.when(before.isNull() | (F.col("start_ts") > before), F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("change")))
+    ends = F.when(then.isNull() | (then > until), F.struct(until.alias("at"), F.lit(-1).alias("change")))
+    changes = viewings.select("mid", F.array_compact(F.array(begins, ends)).alias("changes")).select("mid", F.inline("changes"))
+    changes = changes.groupBy("mid", "at").agg(F.sum("change").alias("change"))
+    levels = running(changes, "mid", "at", F.to_date("at"), "change", "viewers")
+    peaks = best_per_group(levels, ["mid"], [-F.col("viewers"), F.col("at")], ["viewers", "at"])
+    return peaks.withColumnRenamed("at", "peak_ts")
+
+
 # --- bike sales -------------------------------------------------------------------
 
 
@@ -325,6 +346,10 @@ def yearly_movie_chart_job(spark: SparkSession, base: str, places: int = 10) ->
     return yearly_movie_chart(_watched(spark, base), places)
 
 
+def peak_concurrent_viewers_job(spark: SparkSession, base: str) -> DataFrame:
+    return peak_concurrent_viewers(_watched(spark, base))
+
+
 def approx_distinct_viewers_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return approx_distinct_viewers(_watched(spark, base), **params)
 
@@ -355,3 +380,12 @@ WITH v AS (SELECT CAST(year(timezone('UTC', start_ts)) AS INTEGER) AS year, mid,
 r AS (SELECT year, CAST(rank() OVER (PARTITION BY year ORDER BY viewers DESC) AS INTEGER) AS rank, mid, viewers FROM v)
 SELECT * FROM r WHERE rank <= 10
 """
+
+PEAK_CONCURRENT_VIEWERS_SQL = """
+WITH v AS (SELECT DISTINCT mid, username, start_ts, end_ts FROM watched WHERE end_ts > start_ts),
+n AS (
+  SELECT a.mid, a.start_ts AS peak_ts, count(DISTINCT b.username) AS viewers
+  FROM (SELECT DISTINCT mid, start_ts FROM v) a JOIN v b ON a.mid = b.mid AND b.start_ts <= a.start_ts AND b.end_ts > a.start_ts
+  GROUP BY ALL)
+SELECT mid, viewers, timezone('UTC', peak_ts) AS peak_ts FROM n QUALIFY row_number() OVER (PARTITION BY mid ORDER BY viewers DESC, n.peak_ts) = 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import best_per_group, count_when, single_value_groups
 from flowlab.operators.nearest import nearest_in_group
+from flowlab.operators.timelines import running
 from flowlab.session import new_work_dir, use_utc
 from flowlab.functions.time import in_years, weekday_name
 from flowlab.sources.delimited import read_register_tsv, read_stations_tsv
@@ -85,6 +86,21 @@ def station_availability_report(slots: DataFrame, stations: DataFrame, threshold
     )
 
 
+def longest_full_spells(readings: DataFrame) -> DataFrame:
+    """(station, readings, first_ts, last_ts): each station's longest run of valid readings that found no free slot.
+
+    Readings of one moment count as one, which is full if all of them are.  A run is known by the last moment with
+    free slots ahead of it, so that runs of any length are summed up in parts.  The earliest of equal runs counts.
+    """
+    moments = valid_readings(readings).groupBy("station", "ts").agg(F.bool_and(F.col("free_slots") == 0).alias("full"))
+    moments = moments.withColumn("free_at", F.when(~F.col("full"), F.col("ts")))
+    known = running(moments, "station", "ts", F.to_date("ts"), "free_at", "since", total="max")
+    spells = known.filter("full").groupBy("station", "since").agg(
+        F.count("*").alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return best_per_group(spells, ["station"], [-F.col("readings"), F.col("first_ts")], ["readings", "first_ts", "last_ts"])
+
+
 def critical_station_map(slots: DataFrame, stations: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Each station's most critical slot, with the nearest station to use instead in that slot.
 
@@ -260,6 +276,10 @@ def critical_slot_report_job(spark: SparkSession, base: str, threshold: float =
     return deliver(report, "slot-report", write_critical_slot_report, report_order())
 
 
+def longest_full_spells_job(spark: SparkSession, base: str) -> DataFrame:
+    return longest_full_spells(_readings(spark, base))
+
+
 def station_availability_report_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
     """Write the slot table, the top slots and the report from one pass over the readings, and
     return all slots with flags that say where each was written."""
@@ -322,3 +342,13 @@ n AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY distance_km, al
 SELECT b.station, b.name, b.dayofweek, b.hour, b.criticality, b.longitude, b.latitude, n.alternative, n.distance_km
 FROM b LEFT JOIN n ON n.station = b.station AND n.rn = 1
 """
+
+LONGEST_FULL_SPELLS_SQL = """
+WITH m AS (
+  SELECT station, ts, bool_and(free_slots = 0) AS is_full FROM station_readings
+  WHERE used_slots IS NOT NULL AND free_slots IS NOT NULL AND NOT (used_slots = 0 AND free_slots = 0) GROUP BY ALL),
+r AS (SELECT *, count(*) FILTER (WHERE NOT is_full) OVER (PARTITION BY station ORDER BY ts) AS run FROM m),
+s AS (SELECT station, run, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts FROM r WHERE is_full GROUP BY ALL)
+SELECT station, readings, timezone('UTC', first_ts) AS first_ts, timezone('UTC', last_ts) AS last_ts FROM s
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY readings DESC, s.first_ts) = 1
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flowlab.functions.time import between_days, in_month, in_years
 from flowlab.operators.aggregates import count_when, exceeds_share, top_k
 from flowlab.operators.dimensions import attach_activity
-from flowlab.session import use_utc
+from flowlab.operators.timelines import running
+from flowlab.session import new_work_dir, use_utc
 from flowlab.sources.delimited import ingest_log
 from flowlab.sources.sinks import deliver, write_lines, write_table
 from flowlab.sources.tables import read_table
@@ -248,6 +249,37 @@ def patch_rollout_times(patches: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def patch_before_failure(failures: DataFrame, applied: DataFrame, patches: DataFrame) -> DataFrame:
+    """Each failure with the last patch that its server had received on an earlier day.
+
+    (sid, ts, failure_type, pid, applied, software, days): ``days`` from the patch to the failure.  Among several
+    patches of one day the largest pid counts; all four are null without an earlier patch.  A server's history has
+    one row per day at most, however often it fails.
+    """
+    received = applied.groupBy("sid", "date").agg(F.max("pid").alias("pid")).join(patches.select("pid", "software"), "pid", "left")
+    last = F.struct(F.col("date").alias("applied"), "pid", "software")
+    failed = failures.select("sid", F.to_date("ts").alias("date")).distinct()
+    history = received.select("sid", "date", last.alias("patch")).unionByName(failed, allowMissingColumns=True)
+    history = history.groupBy("sid", "date").agg(F.max("patch").alias("patch"))
+    history = running(history, "sid", "date", F.year("date"), "patch", "last", total="max", with_own=False)
+    dated = failures.withColumn("date", F.to_date("ts")).join(history.select("sid", "date", "last"), ["sid", "date"], "left")
+    days = F.date_diff("date", "last.applied").alias("days")
+    return dated.select("sid", "ts", "failure_type", "last.pid", "last.applied", "last.software", days)
+
+
+def failure_totals_by_place(failures: DataFrame, servers: DataFrame, data_centers: DataFrame) -> DataFrame:
+    """Failures, minutes of downtime and failed servers per data centre, city, country and continent, and in all.
+
+    A total has null in the columns below its level.  Failures are summed up per server first; those whose server or
+    data centre isn't listed count nowhere.
+    """
+    per_server = failures.groupBy("sid").agg(F.count("*").alias("failures"), F.sum("downtime").alias("downtime"))
+    placed = per_server.join(servers.select("sid", "dc_id"), "sid").join(data_centers, "dc_id")
+    return placed.rollup("continent", "country", "city", "dc_id").agg(
+        F.sum("failures").alias("failures"), F.coalesce(F.sum("downtime"), F.lit(0)).alias("downtime"), F.count("*").alias("servers")
+    )
+
+
 def server_monthly_report(perf_log: DataFrame, failures: DataFrame, applied: DataFrame) -> DataFrame:
     """One row per server and month with load, failures, downtime and patches.
 
@@ -292,6 +324,33 @@ def server_months_from_logs(spark: SparkSession, folders: dict[str, str], out_di
     return spark.read.parquet(f"{out_dir}/report")
 
 
+# A summary holds about this many values on each of its levels; quantiles are off by 0.25% of the samples at most in
+# 99 of 100 cases.
+SUMMARY_SIZE = 2000
+
+
+def write_load_summaries(perf_log: DataFrame, path: str) -> None:
+    """One mergeable summary of CPU load per server and month, in a folder per month.
+
+    A month that is written again replaces its folder only, so closed months are never read again.
+    """
+    month = F.date_format("ts", "yyyy-MM").alias("month")
+    summaries = perf_log.groupBy("vsid", month).agg(
+        F.count("*").alias("samples"), F.kll_sketch_agg_double(F.col("cpu").cast("double"), F.lit(SUMMARY_SIZE)).alias("load")
+    )
+    summaries.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def load_quantiles(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
+    """(vsid, samples, p50, p90, p99) of CPU load from month ``first`` to ``last`` ("2018-03"), out of stored summaries."""
+    stored = spark.read.schema("vsid long, samples long, load binary, month string").parquet(path)
+    merged = stored.filter(F.col("month").between(first, last)).groupBy("vsid").agg(
+        F.sum("samples").alias("samples"), F.kll_merge_agg_double("load").alias("load")
+    )
+    quantiles = [F.kll_sketch_get_quantile_double("load", F.lit(q)).alias(f"p{round(100 * q)}") for q in (0.5, 0.9, 0.99)]
+    return merged.select("vsid", "samples", *quantiles)
+
+
 # --- energy --------------------------------------------------------------------
 
 
@@ -463,6 +522,21 @@ def patch_rollout_times_job(spark: SparkSession, base: str) -> DataFrame:
     return patch_rollout_times(*_tables(spark, base, "patches", "applied_patches"))
 
 
+def patch_before_failure_job(spark: SparkSession, base: str) -> DataFrame:
+    return patch_before_failure(*_tables(spark, base, "server_failures", "applied_patches", "patches"))
+
+
+def failure_totals_by_place_job(spark: SparkSession, base: str) -> DataFrame:
+    return failure_totals_by_place(*_tables(spark, base, "server_failures", "servers", "data_centers"))
+
+
+def monthly_load_quantiles_job(spark: SparkSession, base: str, first: str = "2018-03", last: str = "2018-07") -> DataFrame:
+    """Store the monthly summaries of the performance log, then answer the span from them."""
+    path = new_work_dir(spark, "load-summaries")
+    write_load_summaries(*_tables(spark, base, "perf_log"), path)
+    return load_quantiles(spark, path, first, last)
+
+
 def release_day_patches_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return release_day_patches(*_tables(spark, base, "patches", "applied_patches"), **params)
 
@@ -613,3 +687,16 @@ SELECT sid, CAST(date_trunc('month', t) AS DATE) AS month, CAST(sum(s) AS BIGINT
        CAST(sum(f) AS BIGINT) AS failures, CAST(sum(down) AS BIGINT) AS downtime, CAST(sum(p) AS BIGINT) AS patches
 FROM l GROUP BY 1, 2
 """
+
+PATCH_BEFORE_FAILURE_SQL = """
+WITH a AS (SELECT sid, date AS applied, max(pid) AS pid FROM applied_patches GROUP BY ALL),
+f AS (SELECT *, CAST(ts AS DATE) AS date FROM server_failures)
+SELECT f.sid, f.ts, f.failure_type, a.pid, a.applied, p.software, date_diff('day', a.applied, f.date) AS days
+FROM f ASOF LEFT JOIN a ON f.sid = a.sid AND f.date > a.applied LEFT JOIN patches p ON p.pid = a.pid
+"""
+
+FAILURE_TOTALS_BY_PLACE_SQL = """
+SELECT continent, country, city, dc_id, count(*) AS failures, CAST(coalesce(sum(downtime), 0) AS BIGINT) AS downtime, count(DISTINCT sid) AS servers
+FROM server_failures JOIN servers USING (sid) JOIN data_centers USING (dc_id)
+GROUP BY ROLLUP (continent, country, city, dc_id)
+"""

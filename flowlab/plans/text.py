@@ -136,14 +136,14 @@ def bigram_count_job(spark: SparkSession, base: str) -> DataFrame:
 def stored_word_freq(spark: SparkSession, base: str) -> DataFrame:
     """Word counts of the review texts, exchanged as a ``word TAB freq`` file set and read back."""
     path = new_work_dir(spark, "word-freq")
-    write_word_count(word_count_job(spark, base), path)
+    write_word_count(word_count(read_table(spark, base, "reviews")), path)
     return read_word_freq(spark, path)
 
 
 def stored_bigram_freq(spark: SparkSession, base: str) -> DataFrame:
     """Bigram counts of the review texts, exchanged as ``w1 w2 TAB freq`` lines and read back."""
     path = new_work_dir(spark, "bigram-freq")
-    write_bigram_count(bigram_count_job(spark, base), path)
+    write_bigram_count(bigram_count(read_table(spark, base, "reviews")), path)
     return read_bigram_freq(spark, path)
 
 
@@ -154,7 +154,9 @@ def prefix_filter_job(spark: SparkSession, base: str, prefix: str = "ho") -> Dat
 
 
 def prefix_filter_counts_job(spark: SparkSession, base: str, prefix: str = "ho") -> DataFrame:
-    return prefix_filter_counts(stored_word_freq(spark, base), prefix)
+    """Write the kept rows and report the two counts of that same pass."""
+    counts = write_prefix_filter(stored_word_freq(spark, base), prefix, new_work_dir(spark, "prefix-filter"))
+    return spark.range(1).select(*[F.lit(counts[k]).cast("long").alias(k) for k in ("selected", "discarded")])
 
 
 def bigram_search_job(spark: SparkSession, base: str, needle: str = "the") -> DataFrame:

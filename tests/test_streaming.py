@@ -1,8 +1,13 @@
+import collections
+import datetime as dt
 import os
+import random
 import time
 
+from pyspark.sql import functions as F
+
 from flowlab.plans import mobility
-from flowlab.streaming import hashtags, slots
+from flowlab.streaming import failures, hashtags, slots
 from tests.conftest import rows
 from tests.helpers import spark_rows, ts
 
@@ -181,3 +186,48 @@ def test_limit_stops_early_and_the_next_run_completes(spark, tmp_dir, sf001):
     hashtags.hashtag_counts_run(spark, tmp_dir + "/in", tmp_dir + "/job", max_files_per_trigger=1, limit_seconds=5)
     whole = hashtags.hashtag_counts_run(spark, tmp_dir + "/in", tmp_dir + "/job")
     assert spark_rows(whole) == spark_rows(hashtags.hashtag_counts_job(spark, sf001))
+
+
+def _write_files(df, folder, n):
+    """``n`` files, one after the other, so that a stream can take them apart."""
+    for k in range(n):
+        df.filter(F.pmod(F.xxhash64(*df.columns), F.lit(n)) == k).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tag_sessions_join_over_late_files(spark, tmp_dir):
+    at = lambda *m: [(k, dt.datetime(2024, 6, 1, 10) + dt.timedelta(minutes=x), "#A x #b" if k % 2 else "#a") for k, x in enumerate(m)]
+    first, late = at(0, 4, 13.5, 20), at(8.75)
+    for rows in (first, late):
+        spark.createDataFrame(rows, hashtags.TWEET_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+        found = hashtags.tag_sessions_run(spark, f"{tmp_dir}/in", f"{tmp_dir}/work")
+        bursts = sorted((r["n"] for r in found.filter("tag = '#a'").collect()))
+        assert bursts == ([1, 1, 2] if rows is first else [1, 4])  # the late tweet joins two bursts; 5 minutes sharp don't end one
+    edge = at(0, 5, 10.0001)
+    found = hashtags.tag_sessions(spark.createDataFrame(edge, hashtags.TWEET_SCHEMA)).filter("tag = '#a'")
+    assert sorted(r["n"] for r in found.collect()) == [1, 2]
+
+
+def test_top_tags_stay_within_their_error(spark, tmp_dir):
+    rng = random.Random(1)
+    tags = [f"#t{min(int(rng.paretovariate(0.7)), 3000)}" for _ in range(20_000)]
+    rows = [(k, dt.datetime(2024, 6, 1), t) for k, t in enumerate(tags)]
+    _write_files(spark.createDataFrame(rows, hashtags.TWEET_SCHEMA), f"{tmp_dir}/in", 4)
+    found = {r["tag"]: r["n"] for r in hashtags.top_tags_run(spark, f"{tmp_dir}/in", f"{tmp_dir}/work", size=100, max_files_per_trigger=1).collect()}
+    exact, error = collections.Counter(tags), len(tags) / 101
+    assert len(found) == 10 and all(0 <= exact[t] - n <= error for t, n in found.items())
+    assert all(n - min(exact[t] for t in found) <= error for t, n in exact.items() if t not in found)
+    assert all(spark.read.parquet(f"{tmp_dir}/work/summaries/batch_id={k}").count() <= 100 for k in range(4))
+
+
+def test_failures_after_patches_in_any_order(spark, tmp_dir):
+    applied = [(p, s, dt.date(2018, 5, 3)) for p, s in ((1, 1), (2, 1), (2, 1), (3, 2))]
+    failed = [(dt.datetime(2018, 5, day, h), 1, "fan", 1) for day, h in ((3, 23), (4, 0), (10, 23), (11, 0))]
+    tables = {"applied": spark.createDataFrame(applied, failures.APPLIED_SCHEMA), "failed": spark.createDataFrame(failed, failures.FAILURE_SCHEMA)}
+    want = sorted((1, p, ts) for p in (1, 2, 2) for ts, *_ in failed[1:3])
+    for first, second in (("applied", "failed"), ("failed", "applied")):
+        base = f"{tmp_dir}/{first}"
+        for name in (first, second):
+            tables[second].limit(0).write.mode("ignore").parquet(f"{base}/{second}")
+            tables[name].coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+            found = failures.failures_after_patches_run(spark, f"{base}/applied", f"{base}/failed", f"{base}/work")
+        assert sorted((r["sid"], r["pid"], r["ts"]) for r in found.collect()) == want
