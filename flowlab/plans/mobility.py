@@ -8,17 +8,17 @@ its criticality is the share of valid readings that found no free slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.operators.aggregates import best_per_group, count_when, single_value_groups
 from flowlab.operators.nearest import nearest_in_group
 from flowlab.operators.timelines import running
 from flowlab.session import new_work_dir, use_utc
-from flowlab.functions.time import in_years, weekday_name
+from flowlab.functions.time import bound, in_month, in_years, month_start, weekday_name
 from flowlab.sources.delimited import read_register_tsv, read_stations_tsv
 from flowlab.sources.tables import read_table
-from flowlab.sources.sinks import deliver, write_csv, write_kml, write_lines, write_table
+from flowlab.sources.sinks import deliver, store, write_csv, write_kml, write_lines, write_table
 
 SLOT_KEYS = ["station", "dayofweek", "hour"]
 
@@ -101,6 +101,77 @@ def longest_full_spells(readings: DataFrame) -> DataFrame:
     return best_per_group(spells, ["station"], [-F.col("readings"), F.col("first_ts")], ["readings", "first_ts", "last_ts"])
 
 
+def classified_readings(readings: DataFrame) -> DataFrame:
+    """Each different reading once, with its number of ``copies`` and its ``state``: clean, faulty or conflicting.
+
+    A reading is faulty if a count is missing or both are 0, and conflicting if its station has another one
+    at the same time that isn't faulty either.
+    """
+    once = readings.groupBy("station", "ts", "used_slots", "free_slots").agg(F.count("*").alias("copies"))
+    used, free = F.col("used_slots"), F.col("free_slots")
+    faulty = used.isNull() | free.isNull() | ((used == 0) & (free == 0))
+    rivals = F.count_if(~faulty).over(Window.partitionBy("station", "ts"))
+    return once.withColumn("state", F.when(faulty, "faulty").when(rivals > 1, "conflicting").otherwise("clean"))
+
+
+def station_reading_audit(classified: DataFrame) -> DataFrame:
+    """(station, date, total, clean, repeated, faulty, conflicting): the readings of each station and day by what became of them."""
+    states = [F.count_if(F.col("state") == s).alias(s) for s in ("clean", "faulty", "conflicting")]
+    counts = classified.groupBy("station", F.to_date("ts").alias("date")).agg(F.sum("copies").alias("total"), *states, F.count("*").alias("once"))
+    return counts.select("station", "date", "total", "clean", (F.col("total") - F.col("once")).alias("repeated"), "faulty", "conflicting")
+
+
+def write_station_reading_audit(readings: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``clean`` (one reading per station and time) and ``quarantine`` (the others, with their ``reason``), and return the audit."""
+    classified = store(classified_readings(readings), "classified-readings")
+    write_table(classified.filter("state = 'clean'").drop("state", "copies"), f"{out_dir}/clean")
+    write_table(classified.filter("state <> 'clean'").withColumnRenamed("state", "reason"), f"{out_dir}/quarantine")
+    return station_reading_audit(classified)
+
+
+# Readings that a more general mean counts for when a more special one is formed.
+PRIOR_READINGS = 20
+
+
+def free_slot_forecast(readings: DataFrame, year: int = 2023, month: int = 8) -> DataFrame:
+    """The free share of each weekly slot with valid readings in a month, forecast from the readings before it.
+
+    (station, dayofweek, hour, readings, actual, predicted, station_mean, squares).  A slot's earlier mean is drawn towards that of
+    the same hour on all working days or all weekends, that one towards the station's mean, and this towards the mean of all
+    readings, the more so the fewer readings it has.  ``station_mean`` is what the station's mean alone would forecast and ``squares``
+    the sum of squared free shares, both for ``forecast_errors``.
+    """
+    valid = valid_readings(readings)
+    share = F.col("free_slots") / (F.col("used_slots") + F.col("free_slots"))
+    day = weekday_name("ts")
+    shares = valid.select("station", "ts", day.alias("dayofweek"), F.hour("ts").alias("hour"), day.isin("Sat", "Sun").alias("weekend"), share.alias("share"))
+    asked = shares.filter(in_month(valid, "ts", year, month)).groupBy(*SLOT_KEYS, "weekend").agg(
+        F.count("*").alias("readings"), F.avg("share").alias("actual"), F.sum(F.col("share") * F.col("share")).alias("squares")
+    )
+    earlier = shares.filter(F.col("ts") < bound(valid, "ts", month_start(year, month)))
+    slots = store(earlier.groupBy(*SLOT_KEYS, "weekend").agg(F.count("*").alias("n"), F.sum("share").alias("total")), "earlier-slots")
+    everywhere = slots.agg(F.sum("total") / F.sum("n")).first()[0]
+    predicted = F.lit(0.5 if everywhere is None else everywhere)
+    for k, by in enumerate((["station"], ["station", "weekend", "hour"], SLOT_KEYS)):
+        sums = slots.groupBy(*by).agg(F.sum("n").alias(f"n{k}"), F.sum("total").alias(f"total{k}"))
+        asked = asked.join(sums, by, "left")
+        known = F.coalesce(f"total{k}", F.lit(0.0)), F.coalesce(f"n{k}", F.lit(0))
+        if k == 0:
+            station_mean = F.coalesce(F.col("total0") / F.col("n0"), predicted)
+        predicted = (known[0] + PRIOR_READINGS * predicted) / (known[1] + PRIOR_READINGS)
+    return asked.select(*SLOT_KEYS, "readings", "actual", predicted.alias("predicted"), station_mean.alias("station_mean"), "squares")
+
+
+def forecast_errors(forecast: DataFrame) -> DataFrame:
+    """One row (model, station_mean): root mean squared errors over all readings of the month."""
+
+    def error(by: str):
+        p, n = F.col(by), F.col("readings")
+        return F.sqrt(F.sum(F.col("squares") - 2 * p * n * F.col("actual") + n * p * p) / F.sum(n))
+
+    return forecast.agg(error("predicted").alias("model"), error("station_mean").alias("station_mean"))
+
+
 def critical_station_map(slots: DataFrame, stations: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Each station's most critical slot, with the nearest station to use instead in that slot.
 
@@ -280,6 +351,18 @@ def longest_full_spells_job(spark: SparkSession, base: str) -> DataFrame:
     return longest_full_spells(_readings(spark, base))
 
 
+def station_reading_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return write_station_reading_audit(_readings(spark, base), new_work_dir(spark, "reading-audit"))
+
+
+def station_free_slot_forecast_job(spark: SparkSession, base: str, year: int = 2023, month: int = 8) -> DataFrame:
+    """The forecast of a month; prints its error beside that of the station means."""
+    forecast = store(free_slot_forecast(_readings(spark, base), year, month), "forecast")
+    errors = forecast_errors(forecast).first()
+    print(f"root mean squared error: {errors['model']}, by station means: {errors['station_mean']}")
+    return forecast.select(*SLOT_KEYS, "readings", "actual", "predicted")
+
+
 def station_availability_report_job(spark: SparkSession, base: str, threshold: float = 0.4) -> DataFrame:
     """Write the slot table, the top slots and the report from one pass over the readings, and
     return all slots with flags that say where each was written."""
@@ -352,3 +435,12 @@ s AS (SELECT station, run, count(*) AS readings, min(ts) AS first_ts, max(ts) AS
 SELECT station, readings, timezone('UTC', first_ts) AS first_ts, timezone('UTC', last_ts) AS last_ts FROM s
 QUALIFY row_number() OVER (PARTITION BY station ORDER BY readings DESC, s.first_ts) = 1
 """
+
+STATION_READING_AUDIT_SQL = """
+WITH o AS (SELECT station, ts, used_slots AS u, free_slots AS f, count(*) AS copies FROM station_readings GROUP BY ALL),
+c AS (SELECT *, u IS NULL OR f IS NULL OR (u = 0 AND f = 0) AS faulty FROM o),
+s AS (SELECT *, count(*) FILTER (WHERE NOT faulty) OVER (PARTITION BY station, ts) > 1 AS rivals FROM c)
+SELECT station, CAST(ts AS DATE) AS date, CAST(sum(copies) AS BIGINT) AS total, count(*) FILTER (WHERE NOT faulty AND NOT rivals) AS clean,
+  CAST(sum(copies) - count(*) AS BIGINT) AS repeated, count(*) FILTER (WHERE faulty) AS faulty, count(*) FILTER (WHERE NOT faulty AND rivals) AS conflicting
+FROM s GROUP BY 1, 2
+"""

@@ -267,6 +267,36 @@ def patch_before_failure(failures: DataFrame, applied: DataFrame, patches: DataF
     return dated.select("sid", "ts", "failure_type", "last.pid", "last.applied", "last.software", days)
 
 
+def patch_failure_report(patches: DataFrame, applied: DataFrame, failures: DataFrame, days: int = 30) -> DataFrame:
+    """How often a patch's servers failed, and for how long, in the ``days`` before and after each got it.
+
+    (pid, software, servers, failures_before, failures_after, downtime_before, downtime_after).  The day of the patch itself
+    counts in neither.  Patches and failures are never paired up: each server has running totals by day, and a period is the
+    difference of two of them.
+    """
+    first = applied.groupBy("pid", "sid").agg(F.min("date").alias("date")).join(patches.select("pid", "software"), "pid")
+    marks = {"before": (-1, -days - 1), "after": (days, 0)}  # the totals at the first day minus those at the second
+    periods = F.array(*[
+        F.struct(F.lit(period).alias("period"), F.date_add("date", shift).alias("day"), F.lit(sign).alias("sign"))
+        for period, ends in marks.items()
+        for shift, sign in zip(ends, (1, -1))
+    ])
+    asked = first.select("sid", "date").distinct().select("sid", "date", F.inline(periods))
+    per_day = failures.groupBy("sid", F.to_date("ts").alias("day")).agg(F.count("*").alias("failures"), F.sum("downtime").alias("downtime"))
+    history = per_day.unionByName(asked.select("sid", "day").distinct(), allowMissingColumns=True)
+    history = history.groupBy("sid", "day").agg(F.sum("failures").alias("failures"), F.sum("downtime").alias("downtime"))
+    for measure in ("failures", "downtime"):
+        history = running(history, "sid", "day", F.year("day"), measure, f"all_{measure}")
+    sums = [
+        F.sum(F.when(F.col("period") == period, F.col("sign") * F.col(f"all_{measure}")).otherwise(0)).alias(f"{measure}_{period}")
+        for measure in ("failures", "downtime")
+        for period in marks
+    ]
+    around = asked.join(history, ["sid", "day"]).groupBy("sid", "date").agg(*sums)
+    totals = [F.sum(c).alias(c) for c in around.columns[2:]]
+    return first.join(around, ["sid", "date"]).groupBy("pid", "software").agg(F.count("*").alias("servers"), *totals)
+
+
 def failure_totals_by_place(failures: DataFrame, servers: DataFrame, data_centers: DataFrame) -> DataFrame:
     """Failures, minutes of downtime and failed servers per data centre, city, country and continent, and in all.
 
@@ -526,6 +556,10 @@ def patch_before_failure_job(spark: SparkSession, base: str) -> DataFrame:
     return patch_before_failure(*_tables(spark, base, "server_failures", "applied_patches", "patches"))
 
 
+def patch_failure_report_job(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    return patch_failure_report(*_tables(spark, base, "patches", "applied_patches", "server_failures"), days)
+
+
 def failure_totals_by_place_job(spark: SparkSession, base: str) -> DataFrame:
     return failure_totals_by_place(*_tables(spark, base, "server_failures", "servers", "data_centers"))
 
@@ -700,3 +734,14 @@ SELECT continent, country, city, dc_id, count(*) AS failures, CAST(coalesce(sum(
 FROM server_failures JOIN servers USING (sid) JOIN data_centers USING (dc_id)
 GROUP BY ROLLUP (continent, country, city, dc_id)
 """
+
+PATCH_FAILURE_REPORT_SQL = """
+WITH a AS (SELECT pid, sid, min(date) AS date FROM applied_patches GROUP BY ALL),
+f AS (SELECT sid, date_diff('day', a.date, CAST(ts AS DATE)) AS d, downtime, pid FROM a JOIN server_failures USING (sid)),
+n AS (
+  SELECT pid, count(*) FILTER (WHERE d BETWEEN -30 AND -1) AS fb, count(*) FILTER (WHERE d BETWEEN 1 AND 30) AS fa,
+    sum(downtime) FILTER (WHERE d BETWEEN -30 AND -1) AS db, sum(downtime) FILTER (WHERE d BETWEEN 1 AND 30) AS da FROM f GROUP BY 1)
+SELECT pid, software, count(*) AS servers, coalesce(any_value(fb), 0), coalesce(any_value(fa), 0),
+  CAST(coalesce(any_value(db), 0) AS BIGINT), CAST(coalesce(any_value(da), 0) AS BIGINT)
+FROM a JOIN patches USING (pid) LEFT JOIN n USING (pid) GROUP BY pid, software
+"""

@@ -7,10 +7,14 @@ their reviews; product ids are compared exactly and ordered as binary strings.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.operators.aggregates import exceeds_share, top_k
+from flowlab.operators.aggregates import as_fraction, exceeds_share, top_k
+from flowlab.operators.components import connected_components
+from flowlab.operators.itemsets import frequent_sets
 from flowlab.operators.pairs import pair_counts, top_pair_counts
 from flowlab.sources.sinks import deliver, write_lines
 from flowlab.sources.tables import read_table
@@ -98,6 +102,35 @@ def product_association_rules(reviews: DataFrame, more_than: int = 1, min_confid
     return rules.select("a", "b", "users", confidence.alias("confidence"), (confidence / (F.col("_b") / everyone)).alias("lift"))
 
 
+def frequent_product_sets(reviews: DataFrame, min_share=0.005, more_than: int = 1) -> DataFrame:
+    """(products, users): sets of three or more products that the same people reviewed.
+
+    More than ``more_than`` users reviewed all of a set, and at least ``min_share`` of all reviewers.
+    """
+    members = reviews.select("user_id", "product_id").distinct()
+    everyone = members.agg(F.count_distinct("user_id")).first()[0]
+    least = max(more_than + 1, math.ceil(as_fraction(min_share) * everyone))
+    return frequent_sets(members, "user_id", "product_id", least, smallest=3).toDF("products", "users")
+
+
+def product_communities(reviews: DataFrame, more_than: int = 1, min_overlap=0.2) -> DataFrame:
+    """(product_id, community, products): products that share reviewers, directly or through other products.
+
+    Two products are linked if more than ``more_than`` users reviewed both, and these are at least ``min_overlap`` of
+    those who reviewed either.  ``community`` is the smallest product id reached, ``products`` the number of them.
+    """
+    members = reviews.select("user_id", "product_id").distinct()
+    sizes = members.groupBy("product_id").agg(F.count("*").alias("_n"))
+    pairs = co_reviewers(reviews, more_than + 1)
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("product_id").alias(side), F.col("_n").alias(f"_{side}")), side)
+    linked = pairs.filter(exceeds_share(F.col("n"), F.col("_a") + F.col("_b") - F.col("n"), min_overlap, strict=False))
+    roots = connected_components(linked.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    joined = sizes.join(roots, sizes["product_id"] == roots["node"], "left")
+    placed = joined.select("product_id", F.coalesce("root", "product_id").alias("community"))
+    return placed.join(placed.groupBy("community").agg(F.count("*").alias("products")), "community").select("product_id", "community", "products")
+
+
 def write_pairs(pairs: DataFrame, path: str) -> None:
     """``a,b,n`` text lines."""
     write_lines(pairs, path, ["a", "b", "n"], sep=",")
@@ -146,6 +179,14 @@ def top_co_reviewed_pairs_job(spark: SparkSession, base: str, k: int = 10) -> Da
     return top_co_reviewed_pairs(read_table(spark, base, "reviews"), k)
 
 
+def frequent_product_sets_job(spark: SparkSession, base: str, **params) -> DataFrame:
+    return frequent_product_sets(read_table(spark, base, "reviews"), **params)
+
+
+def product_communities_job(spark: SparkSession, base: str, **params) -> DataFrame:
+    return product_communities(read_table(spark, base, "reviews"), **params)
+
+
 def product_association_rules_job(spark: SparkSession, base: str, **params) -> DataFrame:
     return product_association_rules(read_table(spark, base, "reviews"), **params)
 
@@ -188,3 +229,12 @@ p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS users
 SELECT a, b, users, users / sa.n AS confidence, (users / sa.n) / (sb.n / e.n) AS lift
 FROM p JOIN s sa ON sa.product_id = a JOIN s sb ON sb.product_id = b, e WHERE 2 * users >= sa.n
 """
+
+PRODUCT_COMMUNITIES_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT user_id, product_id FROM reviews),
+d AS (SELECT product_id, count(*) AS n FROM m GROUP BY 1),
+p AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n FROM m x JOIN m y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+l AS (SELECT a, b FROM p JOIN d x ON x.product_id = a JOIN d y ON y.product_id = b WHERE p.n > 1 AND 5 * p.n >= x.n + y.n - p.n),
+r AS (SELECT product_id, product_id AS reached FROM d UNION SELECT r.product_id, l.b FROM r JOIN l ON r.reached = l.a)
+SELECT product_id, min(reached) AS community, count(*) AS products FROM r GROUP BY 1
+"""

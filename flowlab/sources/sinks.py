@@ -1,4 +1,4 @@
-"""Writers: delimited text lines, CSV with a header, typed tables, previews."""
+"""Writers: delimited text lines, CSV with a header, typed tables, map files."""
 
 from __future__ import annotations
 
@@ -77,6 +77,13 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared folder and continue from the files, so later steps don't recompute it."""
+    path = new_work_dir(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def deliver(
     result: DataFrame, label: str, write: Callable[[DataFrame, str], None], order: Sequence[str | Column] = ()
 ) -> DataFrame:
@@ -91,8 +98,3 @@ def deliver(
     stored = stored.orderBy(*order) if order else stored
     write(stored, f"{work}/out")
     return stored
-
-
-def preview(df: DataFrame, n: int = 20) -> None:
-    """Print the first rows of a result."""
-    df.show(n, truncate=False)
