@@ -7,7 +7,11 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlab.session import new_work_dir
+from flowlab.sources.sinks import store
+
+__all__ = [
+    "WORD_BREAK", "ascii_lower", "broadcast_if_small", "byte_slices", "free_names", "let", "split_words", "store", "text_key",
+]
 
 # A word is a run of anything but ASCII white space.
 WORD_BREAK = "[\\x20\\x09-\\x0D]+"
@@ -58,14 +62,6 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared folder and continue from the files, so later steps don't recompute it."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most ``rows`` short rows; else joins shuffle."""
     return F.broadcast(stored) if stored.count() <= rows else stored
