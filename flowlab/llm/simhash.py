@@ -135,12 +135,14 @@ def links(prints: DataFrame, max_distance: int = 2, groups: int = 3) -> DataFram
         costs.append(row)
     allowed = allocate(costs, max_distance - groups + 1)
 
-    probes = [
-        _entry(i, F.col("fp").bitwiseXOR(F.lit(flip)), g)
-        for i, (g, t) in enumerate(zip(cut, allowed))
-        if t >= 0
-        for flip in _flips(g, t)
-    ]
+    # Two close fingerprints also agree in one of ``max_distance`` + 1 parts of the other bits.  With that part in
+    # the bucket, hardly any share one by chance.
+    probes = []
+    for i, (g, t) in enumerate(zip(cut, allowed)):
+        others = [b for b in range(BITS) if b not in g]
+        for j in range(max_distance + 1):
+            bits = [*g, *others[j :: max_distance + 1]]
+            probes += [_entry(i * (max_distance + 1) + j, F.col("fp").bitwiseXOR(F.lit(flip)), bits) for flip in (_flips(g, t) if t >= 0 else [])]
     members = prints.select("fp", F.explode(F.array(*probes)).alias("e"))
     sizes = members.groupBy("e").count().filter("count > 1")
     shared = members.join(sizes, "e", "left_semi").select("fp").distinct()
