@@ -8,7 +8,8 @@ texts.  The sum of the log probabilities is the code length.
 
 Every context of the training texts counts, however rare it is.  The model is a table: tasks weigh all
 contexts that end in the same three bytes, the few shorter ones are weighed after them, and the texts
-are joined with the scores of what occurs in them.
+are joined with the scores of what occurs in them.  Grams travel in slices, as sorted and compressed
+arrays: a row for each batch of texts and slice, not one for each gram.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from flowlab.llm.common import ascii_lower, split_words, store
 from flowlab.sources.tables import read_table
 
 DEPTH = 5
-TOP = 2  # contexts of at most so many bytes go to every task: no corpus has more than 65,793
-BUCKET = 1 << 18  # different grams that are weighed at a time
+TOP = 2  # contexts of at most so many bytes go to every task: 65,793 at most, each with up to 255 beginnings of a byte
+SLICE = 1 << 22  # characters of all texts for each slice of grams, so no slice has many more different grams
 COMMON = 1e-6  # share of all tokens from which a word's count is sent to every task: at most a million words
 CHUNK = 1 << 22  # bytes that are held as numbers at a time
 BATCH = 1 << 24  # characters of texts that are looked up together
@@ -58,8 +60,54 @@ def in_batches(frames):
         yield frame.assign(batch=first + ends // BATCH)
 
 
-def count_grams(frames, depth: int = DEPTH):
-    """The different grams of each batch, with their counts in texts that are learned from."""
+def turned(found: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+    """Grams with the bytes of their contexts in reverse order; turned twice, they are as before.
+
+    Sorted this way, neighbours share the bytes next to the last one, and differ little.
+    """
+    out = found & 255
+    for k in range(1, depth + 1):
+        out |= (found >> 8 * k & 255) << 8 * (depth + 1 - k)
+    return out
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """An array of numbers, compressed: all their first bytes, then all their second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpack_numbers(data: bytes, kind: type = np.int64) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind)[:, 0]
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    return pack_numbers(np.diff(values, prepend=0))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(data))
+
+
+def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted list of different keys with the sums of their counts."""
+    keys, back = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(back, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
+def in_slices(found: np.ndarray, n: np.ndarray, slices: int, depth: int = DEPTH) -> pd.DataFrame:
+    """(slice, grams, n): grams whose contexts end in the same TOP + 1 bytes lie in the same slice."""
+    ending = found >> 8 & (1 << 8 * (TOP + 1)) - 1
+    part, near = (ending * 0x9E3779B1 >> 8 & 0xFFFFFFFF) % slices, turned(found, depth)
+    order = np.lexsort((near, part))
+    part, near, n = part[order], near[order], n[order]
+    ends = [*np.flatnonzero(np.diff(part)) + 1, len(part)]
+    rows = [(part[i], pack_sorted(near[i:j]), pack_numbers(n[i:j])) for i, j in zip([0, *ends], ends)]
+    return pd.DataFrame(rows, columns=["slice", "grams", "n"])
+
+
+def count_grams(frames, slices: int, depth: int = DEPTH):
+    """The different grams of each batch in slices, with their counts in texts that are learned from."""
     for frame in frames:
         for batch, texts in frame.groupby("batch"):
             parts = []
@@ -69,15 +117,26 @@ def count_grams(frames, depth: int = DEPTH):
                     waiting.append(found)
                     held += len(found)
                     if held >= CHUNK:
-                        parts.append((*np.unique(np.concatenate(waiting), return_counts=True), not held_out))
+                        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+                        parts.append((keys, n * (not held_out)))
                         waiting, held = [], 0
-                if waiting:
-                    parts.append((*np.unique(np.concatenate(waiting), return_counts=True), not held_out))
+                if held:
+                    keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+                    parts.append((keys, n * (not held_out)))
             if parts:
-                keys, back = np.unique(np.concatenate([k for k, _, _ in parts]), return_inverse=True)
-                n = np.bincount(back, np.concatenate([n * learned for _, n, learned in parts]), len(keys)).astype(np.int64)
-                for k in range(0, len(keys), 1 << 17):
-                    yield pd.DataFrame({"batch": batch, "gram": keys[k : k + (1 << 17)], "n": n[k : k + (1 << 17)]})
+                yield in_slices(*add_up(parts), slices, depth).assign(batch=batch)[["batch", "slice", "grams", "n"]]
+
+
+def merge_slice(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row for a slice, from those of all batches."""
+    parts, held = [], 0
+    for grams_, n in zip(frame["grams"], frame["n"]):
+        parts.append((unpack_sorted(grams_), unpack_numbers(n)))
+        held += len(parts[-1][0])
+        if held >= CHUNK:
+            parts, held = [add_up(parts)], 0
+    keys, n = add_up(parts)
+    return pd.DataFrame({"slice": frame["slice"].iloc[:1], "grams": [pack_sorted(keys)], "n": [pack_numbers(n)]})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -130,25 +189,28 @@ def _mix(levels, bit: int, above=None):
 
 
 def gram_scores(counted: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(gram, score): log10 probability of each gram's last byte after the others.
+    """(slice, grams, scores): log10 probability of each gram's last byte after the others.
 
-    ``counted`` has each gram once, with its count ``n`` in the training texts; grams to score that
-    don't occur there have 0.  ``depth`` is more than TOP.
+    ``counted`` has a row for each slice, as ``in_slices`` makes them, with the counts in the training
+    texts; grams to score that don't occur there have 0.  ``depth`` is more than TOP.
     """
-    buckets = counted.count() // BUCKET + 1
-    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1))
-    grouped = counted.select("gram", "n", F.pmod(F.xxhash64(ending), F.lit(buckets)).alias("bucket")).groupBy("bucket")
     longer = range(depth, TOP, -1)
 
-    def summary(frame: pd.DataFrame) -> pd.DataFrame:
-        frame, out = frame.sort_values("gram"), []
-        for bit in range(8):
-            *own, _ = _decisions(frame["gram"].to_numpy(), frame["n"].to_numpy(), bit)
-            _, up = _weigh(*own, None, bit, longer)
-            out.append(pd.DataFrame(dict(zip(("key", "zeros", "ones", "split"), up))).assign(bit=bit))
-        return pd.concat(out)[["bit", "key", "zeros", "ones", "split"]]
-
-    sums = grouped.applyInPandas(summary, "bit int, key long, zeros double, ones double, split double").groupBy("bit", "key")
+    def read(frames):
+        for frame in frames:
+            for part, data, n in zip(frame["slice"], frame["grams"], frame["n"]):
+                found = turned(unpack_sorted(data), depth)
+                order = np.argsort(found)
+                yield part, data, found[order], unpack_numbers(n)[order], order
+
+    def summary(frames):
+        for *_, found, n, _ in read(frames):
+            for bit in range(8):
+                *own, _ = _decisions(found, n, bit)
+                _, up = _weigh(*own, None, bit, longer)
+                yield pd.DataFrame(dict(zip(("key", "zeros", "ones", "split"), up))).assign(bit=bit)[["bit", "key", "zeros", "ones", "split"]]
+
+    sums = counted.mapInPandas(summary, "bit int, key long, zeros double, ones double, split double").groupBy("bit", "key")
     rows = sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).toArrow()
     columns = [rows[c].to_numpy() for c in ("bit", "key", "zeros", "ones", "split")]
     order = np.lexsort((columns[1], columns[0]))
@@ -156,17 +218,38 @@ def gram_scores(counted: DataFrame, depth: int = DEPTH) -> DataFrame:
     top = [_mix(_weigh(*[c[bits == bit] for c in columns], bit, range(TOP, -1, -1))[0], bit) for bit in range(8)]
     shorter = counted.sparkSession.sparkContext.broadcast(top)
 
-    def score(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("gram")
-        found, total = frame["gram"].to_numpy(), np.zeros(len(frame))
-        for bit in range(8):
-            *own, at = _decisions(found, frame["n"].to_numpy(), bit)
-            _, mixed, left, last = _mix(_weigh(*own, None, bit, longer)[0], bit, shorter.value[bit])
-            chance = np.clip(mixed + left * last, 1e-7, 1 - 1e-7)[at]
-            total += np.log10(np.where(found >> (7 - bit) & 1, chance, 1 - chance))
-        return pd.DataFrame({"gram": found, "score": total})
+    def score(frames):
+        for part, data, found, n, order in read(frames):
+            total = np.zeros(len(found))
+            for bit in range(8):
+                *own, at = _decisions(found, n, bit)
+                _, mixed, left, last = _mix(_weigh(*own, None, bit, longer)[0], bit, shorter.value[bit])
+                chance = np.clip(mixed + left * last, 1e-7, 1 - 1e-7)[at]
+                total += np.log10(np.where(found >> (7 - bit) & 1, chance, 1 - chance))
+            scores = np.empty(len(found), np.float32)
+            scores[order] = total
+            yield pd.DataFrame({"slice": [part], "grams": [data], "scores": [pack_numbers(scores)]})
+
+    return counted.mapInPandas(score, "slice long, grams binary, scores binary")
+
 
-    return grouped.applyInPandas(score, "gram long, score double")
+def look_up(found: DataFrame, scored: DataFrame) -> DataFrame:
+    """(batch, grams, scores) for the slices of each batch: they follow the scores of their slice in a task."""
+    first = scored.select("slice", F.lit(-1).cast("long").alias("batch"), "grams", "scores")
+    both = first.union(found.select("slice", "batch", "grams", F.lit(None).cast("binary")))
+
+    def find(frames):
+        for frame in frames:
+            out = []
+            for batch, data, scores in zip(frame["batch"], frame["grams"], frame["scores"]):
+                if batch < 0:
+                    keys, values = unpack_sorted(data), unpack_numbers(scores, np.float32)
+                else:
+                    out.append((batch, data, pack_numbers(values[np.searchsorted(keys, unpack_sorted(data))])))
+            yield pd.DataFrame(out, columns=["batch", "grams", "scores"])
+
+    ordered = both.repartition("slice").sortWithinPartitions("slice", "batch")
+    return ordered.mapInPandas(find, "batch long, grams binary, scores binary")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -187,10 +270,13 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
     kind, spark = docs.schema["doc_id"].dataType.simpleString(), docs.sparkSession
     docs = store(docs.mapInPandas(in_batches, f"doc_id {kind}, text string, held_out boolean, batch long"), "texts")
     learned = docs.filter(~F.col("held_out"))
-    found = docs.select("batch", "held_out", "text").mapInPandas(lambda f: count_grams(f, depth), "batch long, gram long, n long")
+    slices = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE + 1
+    found = docs.select("batch", "held_out", "text").mapInPandas(
+        lambda f: count_grams(f, slices, depth), "batch long, slice long, grams binary, n binary"
+    )
     found = store(found, "grams")
-    known_grams = gram_scores(store(found.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"), depth)
-    looked_up = found.select("batch", "gram").join(known_grams, "gram")
+    merged = found.groupBy("slice").applyInPandas(merge_slice, "slice long, grams binary, n binary")
+    looked_up = look_up(found, gram_scores(store(merged, "gram-counts"), depth))
 
     # The end of a text counts as the empty word.
     words = learned.select(F.explode(F.array_append(split_words(ascii_lower(F.col("text"))), "")).alias("word"))
@@ -203,8 +289,10 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
 
     def score(batch: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
         known, digest = common_words.value, xxhash.xxh64_intdigest
-        scores = scores.sort_values("gram")
-        keys, values, out = scores["gram"].to_numpy(), scores["score"].to_numpy(), []
+        keys = np.concatenate([np.empty(0, np.int64), *[turned(unpack_sorted(g), depth) for g in scores["grams"]]])
+        values = np.concatenate([np.empty(0), *[unpack_numbers(x, np.float32) for x in scores["scores"]]])
+        order = np.argsort(keys)
+        keys, values, out = keys[order], values[order], []
         for text in batch["text"]:
             own = [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
             seen = [known.get(w) for w in own]

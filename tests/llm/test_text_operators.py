@@ -249,7 +249,11 @@ def test_context_tree_is_a_distribution_and_learns(spark, docs, empty):
     counts = dict(zip(keys.tolist(), n.tolist()))
     contexts = {k >> 8 for k in keys[::40].tolist()} | {int.from_bytes(b"xyz")}
     every = {c << 8 | b: 0 for c in contexts for b in range(256)} | counts
-    scores = dict(context_tree.gram_scores(spark.createDataFrame(list(every.items()), "gram long, n long"), 3).collect())
+    counted = context_tree.in_slices(*(np.array(x) for x in (list(every), list(every.values()))), 4, 3)
+    scores = {}
+    for r in context_tree.gram_scores(spark.createDataFrame(counted, "slice long, grams binary, n binary"), 3).collect():
+        own = context_tree.turned(context_tree.unpack_sorted(r["grams"]), 3).tolist()
+        scores |= zip(own, context_tree.unpack_numbers(r["scores"], np.float32).tolist())
     for c in contexts:
         assert sum(10.0 ** scores[c << 8 | b] for b in range(256)) == pytest.approx(1, abs=1e-3)
 
