@@ -252,6 +252,20 @@ def look_up(found: DataFrame, scored: DataFrame) -> DataFrame:
     return ordered.mapInPandas(find, "batch long, grams binary, scores binary")
 
 
+def sum_scores(waiting: list[tuple[int, np.ndarray]], keys: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """The sum of the scores of each row's grams, for up to 65,536 pieces of text.
+
+    Sorted grams are found much faster than those in text order, so each is sorted with its piece's number
+    in the 16 bits that a gram of DEPTH + 1 bytes leaves free.
+    """
+    if not waiting:
+        return np.zeros(rows)
+    both = np.concatenate([g.view(np.uint64) << np.uint64(16) | np.uint64(k) for k, (_, g) in enumerate(waiting)])
+    both.sort()
+    piece, found = (both & np.uint64(0xFFFF)).astype(np.int64), (both >> np.uint64(16)).view(np.int64)
+    return np.bincount(np.array([r for r, _ in waiting])[piece], values[np.searchsorted(keys, found)], rows)
+
+
 def held_out(doc_id: Column) -> Column:
     """A tenth of the documents, by the checksum of their id, is not learned from; a null id is."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
@@ -279,7 +293,9 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
     looked_up = look_up(found, gram_scores(store(merged, "gram-counts"), depth))
 
     # The end of a text counts as the empty word.
-    words = learned.select(F.explode(F.array_append(split_words(ascii_lower(F.col("text"))), "")).alias("word"))
+    words = learned.select(F.explode(F.array_append(split_words(F.col("text")), "")).alias("word"))
+    word = F.col("word")  # few words have capitals, and only those need the slow replacement
+    words = words.select(F.when(F.lower(word) == word, word).otherwise(ascii_lower(word)).alias("word"))
     counts = store(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = n_words + 0.1 * (n_distinct + 1)
@@ -293,13 +309,20 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dep
         values = np.concatenate([np.empty(0), *[unpack_numbers(x, np.float32) for x in scores["scores"]]])
         order = np.argsort(keys)
         keys, values, out = keys[order], values[order], []
-        for text in batch["text"]:
+        by_tree, waiting, held = np.zeros(len(batch)), [], 0
+        for row, text in enumerate(batch["text"]):
+            for found in text_grams(text, depth):
+                waiting.append((row, found))
+                held += len(found)
+                if held >= CHUNK or len(waiting) == 1 << 16:
+                    by_tree += sum_scores(waiting, keys, values, len(batch))
+                    waiting, held = [], 0
             own = [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
             seen = [known.get(w) for w in own]
             rare = np.array([digest(w, 42) for w, x in zip(own, seen) if x is None], "<u8").view("<i8")
-            by_tree = math.fsum(values[np.searchsorted(keys, g)].sum() for g in text_grams(text, depth))
-            out.append((len(own), len(own) - len(rare), math.fsum(x for x in seen if x is not None), rare, by_tree))
-        made = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_score", "rare", "score"])
+            out.append((len(own), len(own) - len(rare), math.fsum(x for x in seen if x is not None), rare))
+        by_tree += sum_scores(waiting, keys, values, len(batch))
+        made = pd.DataFrame(out, columns=["n_tokens", "n_common", "common_score", "rare"]).assign(score=by_tree)
         return pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), made], axis=1)
 
     scored = docs.groupBy("batch").cogroup(looked_up.groupBy("batch")).applyInPandas(
