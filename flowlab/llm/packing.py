@@ -166,8 +166,13 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end: int = 0, text:
     ``length``, ``ids_crc32``, ``ids`` (little-endian 32-bit numbers), ``sequence_id`` and
     ``offset``.  Pieces fill a sequence from offset 0 without gaps.  Only documents longer than
     ``size`` are cut.  A null or empty text is a single ``end``; an empty table gives no rows.
+    The results replace columns of ``docs`` that have their names.
     """
-    cut = store(pieces(docs, vocabulary, size, end, text, keep_ids), "pieces")
+    out = ["piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+    rest = [c for c in docs.columns if c != text and c.lower() not in {*out, "sequence_id", "offset"}]
+    own = {c: f"own_{i}" for i, c in enumerate(rest)}  # no other column has such a name on the way
+    docs = docs.select(docs[text].alias("text"), *[docs[c].alias(name) for c, name in own.items()])
+    cut = store(pieces(docs, vocabulary, size, end, "text", keep_ids), "pieces")
     totals = store(cut.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     skipped = totals.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skipped"))
@@ -188,10 +193,8 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end: int = 0, text:
             }
         )
 
-    rest = [c for c in docs.columns if c != text]
     placed = cut.join(skipped, ["task", "length"]).withColumn("at", place("length", F.col("nth") + F.col("skipped")))
-    out = ["piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
-    return placed.select(*rest, *out, "at.sequence_id", "at.offset")
+    return placed.select(*[F.col(name).alias(c) for c, name in own.items()], *out, "at.sequence_id", "at.offset")
 
 
 def packed_documents_job(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

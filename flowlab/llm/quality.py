@@ -22,6 +22,7 @@ from flowlab.llm.common import let, split_words, store
 from flowlab.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
+NOT_OTHER_SCRIPTS = "[\\p{IsLatin}[^\\p{L}\\p{M}]]+"  # Latin letters, and all but letters and vowel signs
 WINDOW = 8
 
 # Frequent function words of English, French, German and Spanish.
@@ -30,7 +31,7 @@ FUNCTION_WORDS = (
     "se por der die das und den von zu ist ein eine mit"
 ).split()
 
-FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_echoes", "n_function"]
+FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_echoes", "n_function", "n_other"]
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -78,7 +79,8 @@ def measures(text: Column) -> Column:
 
     ``word_chars`` are code points inside words, ``n_dup_lines`` lines with a word that equal
     an earlier line, ``n_repeat_words`` words in repeated 8-word windows, ``n_echoes`` words
-    that repeat the word before them, ``n_function`` lower-case function words.
+    that repeat the word before them, ``n_function`` lower-case function words, ``n_other`` letters
+    and vowel signs of other scripts than the Latin one.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
@@ -95,6 +97,7 @@ def measures(text: Column) -> Column:
                 _count_of(text, "A-Z").cast("long").alias("n_upper"),
                 F.size(F.filter(h, lambda x, i: F.get(h, i - 1) == x)).cast("long").alias("n_echoes"),
                 F.size(F.filter(w, lambda x: x.isin(FUNCTION_WORDS))).cast("long").alias("n_function"),
+                F.length(F.regexp_replace(text, NOT_OTHER_SCRIPTS, "")).cast("long").alias("n_other"),
             ),
         )
 
@@ -102,7 +105,11 @@ def measures(text: Column) -> Column:
 
 
 def rule_votes(m: Column) -> dict[str, Column]:
-    """Each rule's vote on a document's measures: 1 good, -1 bad, 0 abstains."""
+    """Each rule's vote on a document's measures: 1 good, -1 bad, 0 abstains.
+
+    Function words and capitals say nothing about a text in another script than the Latin one, such as Russian or
+    Hindi: there the rule on function words abstains, and prose needs no capitals.
+    """
     n = F.greatest(m["n_words"], F.lit(1))
     chars = F.greatest(m["word_chars"], F.lit(1))
 
@@ -113,10 +120,12 @@ def rule_votes(m: Column) -> dict[str, Column]:
             return votes.when(value > bad, -1).otherwise(0)
         return votes.when(value < bad, -1).when(value >= good, 1).otherwise(0)
 
-    prose = (m["n_symbols"] / n <= 0.01) & (m["n_upper"] / chars).between(0.002, 0.1) & (m["n_echoes"] / n <= 0.03)
+    other_script = m["n_other"] / chars > 0.5
+    capitals = (m["n_upper"] / chars).between(0.002, 0.1) | other_script
+    prose = (m["n_symbols"] / n <= 0.01) & capitals & (m["n_echoes"] / n <= 0.03)
     return {
         "prose": F.when(prose, 1).otherwise(0),
-        "function_words": vote(m["n_function"] / n, 0.04, 0.1, 20),
+        "function_words": F.when(other_script, 0).otherwise(vote(m["n_function"] / n, 0.04, 0.1, 20)),
         "symbols": vote(m["n_symbols"] / n, 0.08),
         "capitals": vote(m["n_upper"] / chars, 0.25),
         "echoes": vote(m["n_echoes"] / n, 0.15, least_words=10),
@@ -179,9 +188,10 @@ def assess(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataF
 
     ``quality`` is the posterior probability that the document is good; ``kept`` needs it to
     reach ``threshold`` and the document not to fail the base test.  A null or empty text has
-    no words and is not kept.  Equal rows get equal results.
+    no words and is not kept.  Equal rows get equal results.  The results replace columns of ``docs``
+    that have their names.
     """
-    return _assessed(docs, docs.drop(text), text, threshold)
+    return _assessed(docs, docs.drop(text, "measures", "votes", "quality", "kept"), text, threshold)
 
 
 def _assessed(docs: DataFrame, kept_columns: DataFrame, text: str, threshold: float) -> DataFrame:
@@ -195,7 +205,7 @@ def _assessed(docs: DataFrame, kept_columns: DataFrame, text: str, threshold: fl
 
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``assess`` keeps, with their columns as they were."""
+    """The rows of ``docs`` that ``assess`` keeps, with their columns as they were; null and empty texts go."""
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"))
     kept = _assessed(packed, packed.select("row"), "text", threshold).filter("kept")
     return kept.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -167,6 +167,33 @@ def test_quality(docs, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+# Made up for the tests: plain sentences in other scripts.
+OTHER_SCRIPTS = [
+    "Утром мы вышли из дома и пошли по старой дороге к реке, где рыбаки уже сушили сети и тихо говорили о погоде, о ценах и о детях.",
+    "Το πρωί βγήκαμε από το σπίτι και πήραμε τον παλιό δρόμο για το ποτάμι, όπου οι ψαράδες άπλωναν ήδη τα δίχτυα και μιλούσαν για τον καιρό.",
+    "خرجنا في الصباح من البيت وسرنا على الطريق القديم نحو النهر حيث كان الصيادون ينشرون شباكهم ويتحدثون بهدوء عن الطقس وعن الأسعار وعن أولادهم الصغار",
+    "सुबह हम घर से निकले और पुरानी सड़क से नदी की ओर गए जहाँ मछुआरे अपने जाल सुखा रहे थे और मौसम के बारे में धीरे धीरे बात कर रहे थे",
+]
+
+
+def test_quality_in_other_scripts(spark, docs):
+    junk = ["КУПИ### СЕЙЧАС!! $$$ " * 20, "да да да да " * 20]
+    rows = [(100 + i, t) for i, t in enumerate(OTHER_SCRIPTS + junk)]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = {r["doc_id"] for r in quality.keep_good(both).collect()}
+    assert {i for i in kept if i and i >= 100} == {100, 101, 102, 103}
+
+
+def test_results_replace_columns_of_their_names(docs):
+    clashing = docs.selectExpr("doc_id", "text", "1 measures", "2 votes", "3 kept", "4 piece", "5 length", "6 task", "7 nth")
+    found = quality.assess(clashing)
+    assert found.columns == ["doc_id", "piece", "length", "task", "nth", "measures", "votes", "quality", "kept"]
+    assert found.count() == len(TEXTS) and quality.keep_good(clashing).columns == clashing.columns
+    packed = packing.pack(clashing, os.path.join(TOKENIZERS, "word_bpe_49k.json"), 128)
+    assert packed.columns[:6] == ["doc_id", "measures", "votes", "kept", "task", "nth"]
+    assert packed.filter("piece = 0 and task = 6 and nth = 7").count() == len(TEXTS)
+
+
 def test_quality_recovers_labels(spark):
     """Votes of rules with known accuracies: the better rule gets the higher one."""
     rng = np.random.default_rng(1)
