@@ -19,7 +19,7 @@ from flowlab.llm.common import ascii_lower, broadcast_if_small, free_names, let,
 from flowlab.session import new_work_dir
 from flowlab.sources.tables import read_table
 
-NAMES = "key|token|secret|passw|pwd|auth|cred|api|bearer|private"
+NAMES = "key|token|secret|pass(?![a-oq-vx-z])|pwd|auth|cred|api|bearer|private"
 VALUE = "[A-Za-z0-9+/_.~-]"
 RUN_END = "[A-Za-z0-9+/_-]={0,2}"  # a full stop after a key is not part of it; padding is
 # Sixteen or more key characters with a digit.  They start only where no run goes on, so long runs are read once.
@@ -27,7 +27,7 @@ LONG_RUN = f"(?<!{VALUE})(?=[A-Za-z+/_.~-]*+[0-9])({VALUE}{{15,}}{RUN_END})"
 # What follows an assignment to a name: all between quotes, else the word if it ends the assignment, else the
 # first run of key characters in it.  Or the password in a URL.
 ASSIGNED = (
-    f"([=:](?<=(?i:{NAMES})[A-Za-z0-9_-]{{0,64}}\\\\?[\"'`]?\\]?\\s{{0,8}}[=:])[=>]?\\s*+(?:(?i:bearer|basic|token)\\s++)?)"
+    f"([=:](?<=(?i:{NAMES})[A-Za-z0-9_-]{{0,64}}\\\\?[\"'`]?\\]?\\s{{0,64}}[=:])[=>]?\\s*+(?:(?i:bearer|basic|token)\\s++)?)"
     "(?:(\\\\?[\"'`])((?:(?!\\2)(?:\\\\.|[^\\\\\\r\\n]))++)(?=\\2)"
     "|([^\\s\"'`=,;(){}\\[\\]<>\\\\]{7,}[^\\s\"'`=,;(){}\\[\\]<>\\\\.:?])(?=[.:?]*+(?:[\\s,;)}\\]]|$))"
     f"|([\"'`]?)({VALUE}{{7,}}{RUN_END}))"
@@ -204,7 +204,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str |
 
 
 def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None = "source", text: str = "text") -> DataFrame:
-    """All rows of ``docs`` with every secret in ``text`` replaced by ``[SECRET]``; other texts stay as they are."""
+    """All rows of ``docs`` with every secret in ``text`` replaced by ``[SECRET]``.
+
+    Other texts stay as they are, null and empty ones too.
+    """
     key, values = free_names(docs, "key", "secrets")
     found = find_secrets(docs, labelled, path, text).filter("secret").groupBy(F.col("key").alias(key))
     found = broadcast_if_small(store(found.agg(F.collect_set("value").alias(values)), "secrets"))

@@ -328,7 +328,7 @@ def test_secrets_inside_words(spark):
         '{"token":"%s","user":"bob"}' % key, "see https://host/?token=%s&user=bob now" % key, "key=%s,region=x" % key,
         "clone https://bob:%s@host/path" % "kX93vbQz71Lm", "clone https://bob:%s@host/path" % password,
         'db_password = "%s" # local' % password, '{"user":"bob","password":"%s","port":1}' % password, "PASSWORD=%s\nPORT=1" % password,
-        '{"token":"%s","secret":"%s"}' % (key, key[::-1]),
+        '{"token":"%s","secret":"%s"}' % (key, key[::-1]), 'DB_PASS="%s"' % password, 'password            = "%s"' % password,
     ]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     masked = [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
