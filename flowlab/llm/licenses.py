@@ -18,6 +18,20 @@ from pyspark.sql import functions as F
 
 from flowlab.sources.tables import read_table
 
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+# Identifiers that a source file may name in one line.
+SPDX = (
+    "0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC "
+    "LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
 # Public license notices: a license identifier and a text that grants it.  Braces hold the names and
 # versions that tell the license from others.
 TEMPLATES = [
@@ -40,22 +54,33 @@ TEMPLATES = [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    (
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    ("GPL-3.0", "This work is licensed under the {GNU General Public} License, version {3}"),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
-        "Public} License as published by the Free Software Foundation, either version {3} of the License",
-    ),
+    ("BSD", BSD_START),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public} License, v. {2}.0"),
     ("CC-BY-4.0", "Licensed under {CC BY 4}.0"),
     ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4}.0"),
     ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4}.0"),
+    ("BSD-2-Clause", "{BSD 2-Clause} License"),
+    ("BSD-3-Clause", "{BSD 3-Clause} License"),
+    ("BSD-2-Clause", f"{BSD_START}: {BSD_CLAUSES}"),
+    (
+        "BSD-3-Clause",
+        f"{BSD_START}: {BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "{endorse or promote} products derived from this software without specific prior written permission",
+    ),
 ]
+# The GNU licenses differ in name and version only.
+for short, name, versions in [("GPL", "General", "2 3"), ("LGPL", "Lesser General", "2.1 3"), ("AGPL", "Affero General", "3")]:
+    for version in versions.split():
+        full = f"{short}-{version}" if "." in version else f"{short}-{version}.0"
+        TEMPLATES += [
+            (full, f"This work is licensed under the {{GNU {name} Public}} License, version {{{version}}}"),
+            (
+                full,
+                f"you can redistribute it and/or modify it under the terms of the {{GNU {name} Public}} License as published by "
+                f"the Free Software Foundation, either version {{{version}}} of the License",
+            ),
+        ]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {{{name}}}") for name in SPDX]
 WORD = re.compile(r"\b[vV](?=\d)|\w+")  # v2 is two words, as in v. 2
 
 
@@ -127,7 +152,7 @@ class LicenseFinder:
         for name, template, telling in self.templates:
             most_missing = int(len(template) * (1 - self.coverage) + 1e-9)
             needed = [k for own in telling for k in own]
-            if sum(w not in present for w in template) > most_missing or any(template[k] not in present for k in needed):
+            if any(template[k] not in present for k in needed) or sum(w not in present for w in template) > most_missing:
                 continue
             if words is None:
                 spans = [m.span() for m in WORD.finditer(text)]
@@ -152,11 +177,12 @@ class LicenseFinder:
                 if len(pairs) >= len(template) - most_missing and self._tells(region, pairs, telling):
                     first, last = spans[begin + pairs[0][0]], spans[begin + pairs[-1][0]]
                     found.append((len(pairs), len(pairs) / len(template), name, first[0], last[1]))
-        kept: list[tuple[str, float, int, int]] = []
+        kept: list[tuple[int, int, str, float]] = []  # by position, so that only neighbours can overlap a notice
         for _, share, name, begin, end in sorted(found, key=lambda f: (-f[1] * f[0], f[4] - f[3], f[3], f[2])):
-            if all(end <= b or begin >= e for _, _, b, e in kept):
-                kept.append((name, share, begin, end))
-        return sorted(kept, key=lambda f: f[2])
+            at = bisect_left(kept, (begin,))
+            if (at == 0 or kept[at - 1][1] <= begin) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (begin, end, name, share))
+        return [(name, share, begin, end) for begin, end, name, share in kept]
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, coverage: float = 0.8, text: str = "text") -> DataFrame:

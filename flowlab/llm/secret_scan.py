@@ -10,6 +10,8 @@ Everything runs as DataFrame expressions and Spark ML inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,9 @@ from flowlab.session import new_work_dir
 from flowlab.sources.tables import read_table
 
 NAMES = "key|token|secret|pass(?![a-oq-vx-z])|pwd|auth|cred|api|bearer|private"
+DIGEST_NAMES = "commit|revision|merge|parent|tree|checksum|digest|integrity|hash|sha-?[0-9]|md5|etag|uuid|guid"
+# A bare checksum, commit id or UUID.
+DIGEST = "^(sha[0-9]+-.*|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})$"
 VALUE = "[A-Za-z0-9+/_.~-]"
 RUN_END = "[A-Za-z0-9+/_-]={0,2}"  # a full stop after a key is not part of it; padding is
 # Sixteen or more key characters with a digit.  They start only where no run goes on, so long runs are read once.
@@ -29,10 +34,11 @@ LONG_RUN = f"(?<!{VALUE})(?=[A-Za-z+/_.~-]*+[0-9])({VALUE}{{15,}}{RUN_END})"
 ASSIGNED = (
     f"([=:](?<=(?i:{NAMES})[A-Za-z0-9_-]{{0,64}}\\\\?[\"'`]?\\]?\\s{{0,64}}[=:])[=>]?\\s*+(?:(?i:bearer|basic|token)\\s++)?)"
     "(?:(\\\\?[\"'`])((?:(?!\\2)(?:\\\\.|[^\\\\\\r\\n]))++)(?=\\2)"
-    "|([^\\s\"'`=,;(){}\\[\\]<>\\\\]{7,}[^\\s\"'`=,;(){}\\[\\]<>\\\\.:?])(?=[.:?]*+(?:[\\s,;)}\\]]|$))"
-    f"|([\"'`]?)({VALUE}{{7,}}{RUN_END}))"
+    "|([^\\s\"'`=,;(){}\\[\\]<>\\\\]{3,}[^\\s\"'`=,;(){}\\[\\]<>\\\\.:?])(?=[.:?]*+(?:[\\s,;)}\\]]|$))"
+    f"|([\"'`]?)({VALUE}{{3,}}{RUN_END}))"
     "|(://[^\\s/:@\"'`<>]*+:)([^\\s/\"'`<>]+)(?=@)"
 )
+SHORTEST = 4  # characters; masking shorter values would mask ordinary text too
 BESIDE = 160  # characters on each side of a value that describe it
 MASK = "[SECRET]"
 # Every dictionary has these, however few texts there are.
@@ -48,7 +54,7 @@ LABELLED = 6000  # labelled findings used to fit the forest, at most
 
 FEATURES = [
     "length", "changes", "digits", "capitals", "distinct", "covered",
-    "in_path", "test_path", "named", "assigned", "quoted", "prose_after",
+    "in_path", "test_path", "named", "assigned", "quoted", "prose_after", "password", "digest", "digest_named",
 ]
 
 
@@ -69,7 +75,7 @@ def candidates(text: Column) -> Column:
             left = F.right(F.concat_ws("", F.get(p, i - 3), F.get(p, i - 2), F.get(p, i - 1)), F.lit(BESIDE))
             right = F.substring(F.concat_ws("", F.get(p, i + 1), F.get(p, i + 2), F.get(p, i + 3)), 1, BESIDE)
             return F.when(
-                (i % 2 == 1) & (F.length(x) >= 8),
+                (i % 2 == 1) & (F.length(x) >= SHORTEST),
                 F.struct(
                     x.alias("value"),
                     F.concat(F.regexp_extract(left, "[\"'`]$", 0), x, F.regexp_extract(right, "^[\"'`@]", 0)).alias("word"),
@@ -112,6 +118,9 @@ def describe(findings: DataFrame, words: DataFrame) -> DataFrame:
         "assigned": around.rlike("[=:]"),
         "quoted": F.col("word").rlike("[\"'`]"),
         "prose_after": F.col("after").rlike("^[A-Za-z]+[.,]?$"),
+        "password": around.rlike("pass(?![a-oq-vx-z])|pwd|://"),
+        "digest": value.rlike(DIGEST),
+        "digest_named": ascii_lower(F.col("before")).rlike(DIGEST_NAMES),
     }
     joined = findings.join(covered, findings[row] == covered["row"], "left")
     described = joined.select(*[findings[c] for c in findings.columns if c != row], *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(k) for k, c in number.items()])
@@ -124,8 +133,7 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     Both are built around dictionary words, from hashes, so that they are the same in every run.
     ``label`` is 1 for secrets.
     """
-    hexes = F.sha2("word", 256)
-    mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "=", "")
+    hexes, mixed = F.col("hexes"), F.col("mixed")
 
     def pick(*options: str) -> Column:
         at = F.pmod(F.xxhash64(F.lit("pick"), "word"), F.lit(len(options))) + 1
@@ -134,6 +142,8 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     name = pick("token", "api_key", "secret", "password", "AUTH_TOKEN", "key")
     word, digits = F.col("word"), F.regexp_replace(hexes, "[a-f]", "")
     symbols = F.concat(F.substring(mixed, 1, 4), pick("&", "#", "!", "$"), F.substring(mixed, 5, 5), pick("!", "%", "*", "?"), F.substring(mixed, 10, 2))
+    uuid = F.concat_ws("-", *[F.substring(hexes, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    known = F.when(F.xxhash64("word") % 2 == 0, word).otherwise(F.reverse(word))  # half of them in no dictionary
     # (value, what stands before it, quoted, label)
     kinds = [
         (F.substring(hexes, 1, 40), F.concat(name, F.lit(" =")), True, 1),
@@ -152,6 +162,18 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
         (symbols, F.concat(name, F.lit("=")), False, 1),
         (F.substring(hexes, 3, 40), F.concat(name, F.lit("=")), False, 1),
         (F.concat(word, F.lit(" "), word, F.lit(" "), word), F.concat(name, F.lit(":")), True, 0),
+        (F.substring(hexes, 5, 40), F.concat(F.lit('"'), name, F.lit('":')), True, 1),
+        (F.substring(symbols, 2, 6), pick("password =", "DB_PASS=", "pwd:"), True, 1),
+        (F.concat_ws("-", known, F.reverse(word), known, F.substring(digits, 1, 1)), pick("password =", "DB_PASS:", "pwd:"), False, 1),
+        (F.concat_ws("-", word, word, F.substring(digits, 1, 1)), pick("key =", "api:", "auth:"), False, 0),
+        (word, F.concat(name, F.lit(":")), False, 0),
+        (F.substring(digits, 1, 5), F.concat(name, F.lit(" =")), False, 0),
+        (F.substring(hexes, 7, 40), pick("commit", "parent", "tree", "merge"), False, 0),
+        (hexes, pick("sha256:", "digest:", "checksum ="), False, 0),
+        (F.substring(hexes, 9, 32), pick("md5:", "etag:", '"hash":'), True, 0),
+        (hexes, F.concat(word, F.lit(" "), word), False, 0),
+        (uuid, pick("id:", "uuid =", "run"), False, 0),
+        (F.concat(F.lit("sha512-"), mixed), F.lit('"integrity":'), True, 0),
     ]
     # The same with an @ behind: passwords in URLs, and mail addresses.
     at_host = [
@@ -162,6 +184,8 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     clinging = [(v, F.concat(F.lit('"'), v, F.lit('"')) if quoted else v, before, label) for v, before, quoted, label in kinds]
     clinging += [(v, F.concat(v, F.lit("@")), before, label) for v, before, label in at_host]
     few = words.orderBy(F.xxhash64("word"), "word").limit(number // len(clinging))  # a bounded sample of the dictionary
+    few = few.withColumn("hexes", F.sha2("word", 256))
+    few = store(few.withColumn("mixed", F.regexp_replace(F.base64(F.unhex("hexes")), "=", "")), "made-up")
     made = [
         F.struct(
             value.alias("value"),
@@ -173,7 +197,8 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
         )
         for value, around, before, label in clinging
     ]
-    return few.select(F.explode(F.array(*made)).alias("f")).select("f.*")
+    # One small projection for each kind: a single one for all would be too long to compile.
+    return reduce(DataFrame.union, [few.select(m.alias("f")) for m in made]).select("f.*")
 
 
 def fit_forest(described: DataFrame, label: str = "label", number: int = LABELLED) -> RandomForestClassificationModel:

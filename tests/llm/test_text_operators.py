@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -339,6 +340,25 @@ def test_secrets_inside_words(spark):
     assert [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == harmless
 
 
+def test_secrets_and_harmless_ids_in_unseen_places(spark):
+    # Keys, passwords and ids are made up for the test.
+    sha1, sha256, md5 = (hashlib.new(n, b"z").hexdigest() for n in ("sha1", "sha256", "md5"))
+    key = "q8ZtW3nLx0PfVb7RyK2mHs5DcJ9gUe4A"
+    secrets = [
+        ("export GITHUB_TOKEN=%s", key), ("Authorization: Bearer %s", key), ('{"client_secret": "%s"}', key), ("aws_secret_access_key = %s", key + "/x7Qp2+w"),
+        ("PGPASSWORD=%s psql", "tR4&x#L"), ('password = "%s"', "tR4&x#L"), ("DB_PASS: %s", "correct-horse-battery-staple9"), ("api-key: '%s'", sha1),
+    ]
+    harmless = [
+        f"commit {sha1}", f"sha256:{sha256}", f"image: shop/app@sha256:{sha256}", f"Subproject commit {sha1}", f"{sha256}  archive.tar.gz",
+        f'ETag: "{md5}"', "request id: 3f2b8c1e-9d47-4a60-b1c5-7e8f90a1b2c3 done", f"Merge revision {sha1} into main", "the key: open the old door",
+        "password: required", f'"checksum": "{md5}"', "token: string", "api: version 2",
+    ]
+    texts = [*(t % v for t, v in secrets), *harmless]
+    masked = secret_scan.mask_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [r["text"] for r in masked.orderBy("doc_id").collect()]
+    assert found == [*(t % "[SECRET]" for t, _ in secrets), *harmless]
+
+
 def test_forest_on_held_out_findings(docs):
     words = secret_scan.dictionary(docs, least=1)
     described = secret_scan.describe(secret_scan.made_up_findings(words), words)
@@ -363,13 +383,25 @@ def test_licenses(spark, empty):
     assert licenses.license_notices(empty.select("doc_id", "text")).count() == 0
 
 
+GNU_NOTICE = (
+    "This %s is free software; you can redistribute it and/or modify it under the terms of the GNU %s Public License as published "
+    "by the Free Software Foundation; either version %s of the License, or (at your option) any later version."
+)
+
+
 @pytest.mark.parametrize(
     ("text", "names"),
     [
         ("Released under the BSD License", []), ("Licensed under the Zlib License", []),
-        ("This work is licensed under the GNU General Public License, version 2", []),
-        ("This work is licensed under the GNU General Public License, version 2. 3 more", []),
-        ("This work is licensed under the GNU Lesser General Public License, version 3", []),
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 2. 3 more", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 1", []),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+        (GNU_NOTICE % ("program", "General", "2"), ["GPL-2.0"]), (GNU_NOTICE % ("program", "General", "3"), ["GPL-3.0"]),
+        (GNU_NOTICE % ("library", "Lesser General", "2.1"), ["LGPL-2.1"]), (GNU_NOTICE % ("program", "Affero General", "3"), ["AGPL-3.0"]),
+        ("# SPDX-License-Identifier: MIT", ["MIT"]), ("// SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]), ("SPDX-License-Identifier: Other", []),
+        ("under the BSD 3-Clause License", ["BSD-3-Clause"]), ("under the BSD 4-Clause License", []),
         ("This work is licensed under the GNU General Public License v3", ["GPL-3.0"]),
         ("Licensed under the Apache License, Version 1.1", []), ("Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
         ("Licensed under CC BY 3.0", []), ("Licensed under CC BY-ND 4.0", []), ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
@@ -389,6 +421,13 @@ def test_repeated_notices_are_all_found(changed):
         assert [(f[0], f[2]) for f in finder.find(text)] == want, line
 
 
+def test_many_notices_in_one_text_take_seconds():
+    finder, line = licenses.LicenseFinder(licenses.TEMPLATES, 0.8), "Released under the MIT License\n"
+    start = time.perf_counter()
+    assert [f[2] for f in finder.find(line * 20_000)] == [k * len(line) for k in range(20_000)]
+    assert time.perf_counter() - start < 60
+
+
 def test_patience_alignment():
     a, b = "x the quick brown fox the end".split(), "the quick red fox the end y".split()
     assert [a[i] for i, _ in licenses.align(a, b)] == "the quick fox the end".split()
