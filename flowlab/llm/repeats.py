@@ -263,7 +263,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", t
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur more than once."""
+    """What is left of every document without strings of 400 bytes that occur more than once.
+
+    In ``text``, U+FFFD stands for characters of which only a part is left.
+    """
     found = remove_repeats(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id",
@@ -271,4 +274,5 @@ def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
