@@ -10,8 +10,6 @@ Everything runs as DataFrame expressions and Spark ML inside the JVM.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,11 +137,17 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
         at = F.pmod(F.xxhash64(F.lit("pick"), "word"), F.lit(len(options))) + 1
         return F.element_at(F.array(*[F.lit(o) for o in options]), at.cast("int"))
 
-    name = pick("token", "api_key", "secret", "password", "AUTH_TOKEN", "key")
-    word, digits = F.col("word"), F.regexp_replace(hexes, "[a-f]", "")
-    symbols = F.concat(F.substring(mixed, 1, 4), pick("&", "#", "!", "$"), F.substring(mixed, 5, 5), pick("!", "%", "*", "?"), F.substring(mixed, 10, 2))
-    uuid = F.concat_ws("-", *[F.substring(hexes, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
-    known = F.when(F.xxhash64("word") % 2 == 0, word).otherwise(F.reverse(word))  # half of them in no dictionary
+    word = F.col("word")
+    # Stored as columns, so that the expression for all kinds stays short enough to compile.
+    parts = {
+        "name": pick("token", "api_key", "secret", "password", "AUTH_TOKEN", "key"),
+        "digits": F.regexp_replace(hexes, "[a-f]", ""),
+        "symbols": F.concat(F.substring(mixed, 1, 4), pick("&", "#", "!", "$"), F.substring(mixed, 5, 5), pick("!", "%", "*", "?"), F.substring(mixed, 10, 2)),
+        "uuid": F.concat_ws("-", *[F.substring(hexes, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]),
+        "known": F.when(F.xxhash64("word") % 2 == 0, word).otherwise(F.reverse(word)),  # half of them in no dictionary
+        "place": F.concat(pick("src/", "test/", "conf/"), word),
+    }
+    name, digits, symbols, uuid, known, place = map(F.col, parts)
     # (value, what stands before it, quoted, label)
     kinds = [
         (F.substring(hexes, 1, 40), F.concat(name, F.lit(" =")), True, 1),
@@ -185,20 +189,20 @@ def made_up_findings(words: DataFrame, number: int = LABELLED) -> DataFrame:
     clinging += [(v, F.concat(v, F.lit("@")), before, label) for v, before, label in at_host]
     few = words.orderBy(F.xxhash64("word"), "word").limit(number // len(clinging))  # a bounded sample of the dictionary
     few = few.withColumn("hexes", F.sha2("word", 256))
-    few = store(few.withColumn("mixed", F.regexp_replace(F.base64(F.unhex("hexes")), "=", "")), "made-up")
+    few = few.withColumn("mixed", F.regexp_replace(F.base64(F.unhex("hexes")), "=", ""))
+    few = store(few.select("*", *[part.alias(k) for k, part in parts.items()]), "made-up")
     made = [
         F.struct(
             value.alias("value"),
             around.alias("word"),
             before.alias("before"),
             word.alias("after"),
-            F.concat(pick("src/", "test/", "conf/"), word).alias("path"),
+            place.alias("path"),
             F.lit(float(label)).alias("label"),
         )
         for value, around, before, label in clinging
     ]
-    # One small projection for each kind: a single one for all would be too long to compile.
-    return reduce(DataFrame.union, [few.select(m.alias("f")) for m in made]).select("f.*")
+    return few.select(F.explode(F.array(*made)).alias("f")).select("f.*")
 
 
 def fit_forest(described: DataFrame, label: str = "label", number: int = LABELLED) -> RandomForestClassificationModel:
