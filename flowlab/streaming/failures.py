@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.session import new_work_dir, use_utc
@@ -20,10 +20,19 @@ def failures_after_patches(applied: DataFrame, failures: DataFrame, days: int =
     Both inputs can be streams.  A row waits for partners of the other stream until that stream's watermark, ``late``
     behind its newest row, shows that none can follow; then it leaves the state.
     """
-    patched = applied.select("sid", "pid", F.col("date").alias("applied"), F.col("date").cast("timestamp").alias("patched_at"))
+    # A failure's partners lie in two neighbouring periods of ``days`` days at most.  With the period in the key, rows meet
+    # only those of about their own time, and a server with very many rows is spread over the tasks.
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / days)
+
+    patched = applied.select("sid", "pid", F.col("date").alias("applied"), F.col("date").cast("timestamp").alias("patched_at"), period(F.col("date")).alias("period"))
     patched = patched.withWatermark("patched_at", late).alias("p")
-    failed = failures.select("sid", "ts", "failure_type").withWatermark("ts", late).alias("f")
-    follows = F.expr(f"f.sid = p.sid AND f.ts >= p.patched_at + INTERVAL 1 DAY AND f.ts < p.patched_at + INTERVAL {days + 1} DAYS")
+    day = F.to_date("ts")
+    periods = F.sequence(period(F.date_sub(day, days)), period(F.date_sub(day, 1)))
+    failed = failures.withWatermark("ts", late).select("sid", "ts", "failure_type", F.explode(periods).alias("period")).alias("f")
+    follows = F.expr(
+        f"f.sid = p.sid AND f.period = p.period AND f.ts >= p.patched_at + INTERVAL 1 DAY AND f.ts < p.patched_at + INTERVAL {days + 1} DAYS"
+    )
     return patched.join(failed, follows).select("p.sid", "pid", "applied", "ts", "failure_type")
 
 

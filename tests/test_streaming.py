@@ -231,3 +231,22 @@ def test_failures_after_patches_in_any_order(spark, tmp_dir):
             tables[name].coalesce(1).write.mode("append").parquet(f"{base}/{name}")
             found = failures.failures_after_patches_run(spark, f"{base}/applied", f"{base}/failed", f"{base}/work")
         assert sorted((r["sid"], r["pid"], r["ts"]) for r in found.collect()) == want
+
+
+def test_failures_of_one_server_are_joined_in_many_tasks(spark):
+    applied = [(k, 1, dt.date(1969, 12, 1) + dt.timedelta(days=k)) for k in range(70)]
+    failed = [(dt.datetime(1969, 12, 1, 23) + dt.timedelta(days=k), 1, "fan", 1) for k in range(70)]
+    tables = spark.createDataFrame(applied, failures.APPLIED_SCHEMA), spark.createDataFrame(failed, failures.FAILURE_SCHEMA)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for days in (1, 3, 7):
+            found = failures.failures_after_patches(*tables, days).select("pid", "ts", F.spark_partition_id().alias("task")).collect()
+            want = sorted((p, ts) for p, _, day in applied for ts, *_ in failed if 1 <= (ts.date() - day).days <= days)
+            assert sorted((r["pid"], r["ts"]) for r in found) == want
+            assert len({r["task"] for r in found}) > 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
