@@ -130,8 +130,8 @@ def revealing_terms(values: DataFrame, texts: DataFrame, support: int) -> DataFr
 
     seen = values.select("value", "term", "beside").distinct().groupBy("value", "term").count().filter(F.col("count") >= support)
     seen = store(seen.join(documents("together", "value", "term"), ["value", "term"]).join(documents("with_value", "value"), "value"), "terms-beside-values")
-    wanted = broadcast_if_small(store(seen.select("term").distinct(), "terms"))
-    used = texts.select(F.explode(_terms(ascii_lower(F.col("text")))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("used"))
+    # Words are counted before they meet those beside values, so that a common word is one row there and not one per document.
+    used = texts.select(F.explode(_terms(ascii_lower(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("used"))
     left = F.log2(F.col("used") / F.col("together"))
     value = F.log2(texts.count() / F.col("with_value"))
     return seen.join(used, "term").filter((left < GENERALISE) & (value - left >= TELLS)).select("value", "term", left.alias("bits"))

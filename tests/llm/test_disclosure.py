@@ -81,6 +81,28 @@ def test_words_that_reveal_a_value(letters):
     assert all(found[k] == before[k] for k in before if k >= 18)
 
 
+def join_rows(plan):
+    """The rows that each join of an executed plan made."""
+    own = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    return own + [n for k in range(plan.children().size()) for n in join_rows(plan.children().apply(k))]
+
+
+def test_common_words_are_counted_before_they_are_joined(spark):
+    # Made up: one address, beside a name and a very common word.
+    values = [("ann@quill.example", k, term, k, 1) for k in range(4) for term in ("quillfeather", "the")]
+    values = spark.createDataFrame(values, "value string, beside long, term string, key long, copies long")
+    texts = spark.createDataFrame([("The quillfeather" if k < 4 else "the rest",) for k in range(500)], "text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = disclosure.revealing_terms(values, texts, 3)
+        assert [tuple(r) for r in found.collect()] == [("ann@quill.example", "quillfeather", 0.0)]
+        made = join_rows(found._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert made and max(made) <= 2
+
+
 def test_overlapping_spans_are_masked_whole(spark):
     one = spark.createDataFrame([("call +3782 822463 10005 or 1.2.3.4@x.org now",)], "text string")
     assert [r["text"] for r in disclosure.sanitise(one).collect()] == ["call [PHONE][CARD] or [EMAIL][IP] now"]
