@@ -15,6 +15,9 @@ In repetitive text most suffixes are settled a phrase at a time:
 * Only phrases that share a trigger's next bytes and then differ are looked at byte by byte.
   Those with the same next bytes meet in one task and are sorted there; if very many do, as
   around a passage that countless documents quote, Spark groups their suffixes instead.
+
+A line repeated over and over gives thousands of equal phrases in one text, and a common notice
+as many in a large corpus.  Joins deal the rows of such a key to several tasks.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm.common import store
+from flowlab.llm.common import broadcast_if_small, store
 from flowlab.sources.tables import read_table
 
 GRAM = 16  # bytes that a trigger's hash covers
 SORTED = 20_000  # phrases with the same next bytes that one task sorts: some 10 MB of text
+CROWD = 5_000  # rows with the same key that one task of a join gets
 CHUNK = 1 << 21  # bytes of a text that are held as numbers at a time
 
 BYTE_VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -153,6 +157,19 @@ def _sort_suffixes(run: int):
     return of
 
 
+def _join_evenly(rows: DataFrame, keys: DataFrame, on: list[str], counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``keys``, dealing the rows of a frequent key to several tasks.
+
+    ``counts`` is a stored table of keys, each once, and ``n``, the number of their rows.
+    """
+    crowds = counts.filter(F.col("n") > CROWD).select(*on, F.ceil(F.col("n") / CROWD).cast("int").alias("parts"))
+    crowds = broadcast_if_small(crowds)
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = rows.join(crowds, on, "left").withColumn("part", F.pmod(F.xxhash64(*rows.columns), parts).cast("int"))
+    copied = keys.join(crowds, on, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("parts").join(copied.drop("parts"), [*on, "part"], how).drop("part")
+
+
 def _grouped_suffixes(found: DataFrame, run: int) -> DataFrame:
     """The same by a distributed grouping, for phrases whose ``next`` very many share."""
 
@@ -163,9 +180,10 @@ def _grouped_suffixes(found: DataFrame, run: int) -> DataFrame:
             yield own.assign(hash=hashes, before=before)
 
     suffixes = found.mapInPandas(spread, "next long, whole long, n long, hash long, before int")
-    repeated = suffixes.groupBy("next", "hash").agg(F.min("whole").alias("a"), F.max("whole").alias("b"), F.max("n").alias("most"))
-    repeated = repeated.filter("a <> b or most > 1").select("next", "hash")
-    single = suffixes.filter("n = 1").join(repeated, ["next", "hash"], "left_semi")
+    kinds = [F.min("whole").alias("a"), F.max("whole").alias("b"), F.max("n").alias("most"), F.count("*").alias("n")]
+    repeated = suffixes.groupBy("next", "hash").agg(*kinds).filter("a <> b or most > 1").select("next", "hash", "n")
+    repeated = store(repeated, "repeated-suffixes")
+    single = _join_evenly(suffixes.filter("n = 1"), repeated.select("next", "hash"), ["next", "hash"], repeated, "left_semi")
     return single.select("next", "whole", F.col("before").alias("begin"), F.col("before").alias("end"))
 
 
@@ -188,17 +206,18 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 yield pd.DataFrame({n: np.concatenate([p[k] for p in parts]) for k, n in enumerate(numbers)})
 
     parsed = docs.mapInPandas(parse, "a long, b long, first int, last int, trigger int, next long, whole long")
-    again = parsed.groupBy("next").agg(F.count("*").alias("n")).filter("n > 1").select("next")
-    parsed = store(parsed.join(again, "next", "left_semi"), "phrases")
+    again = store(parsed.groupBy("next").agg(F.count("*").alias("n")).filter("n > 1"), "recurring")
+    parsed = store(_join_evenly(parsed, again.select("next"), ["next"], again, "left_semi"), "phrases")
     place = F.struct("a", "b", "first", "last", "trigger")
     known = store(parsed.groupBy("next", "whole").agg(F.count("*").alias("n"), F.min(place).alias("at")), "dictionary")
     ahead = [(F.col("at.trigger") - F.col(f"at.{end}")).alias(name) for end, name in (("first", "begin"), ("last", "end"))]
     settled = known.filter("n > 1").select("next", "whole", *ahead)
 
     # Phrases that share their next bytes and then differ, with the bytes around those.
-    shared = known.groupBy("next").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+    shared = store(known.groupBy("next").agg(F.count("*").alias("n")).filter("n > 1"), "shared")
     fields = ["next", "whole", "n", "kinds", "first", "last", "trigger"]
-    wanted = known.join(shared, "next").select("next", "whole", "n", "kinds", "at.*")
+    wanted = _join_evenly(known, shared.select("next", F.col("n").alias("kinds")), ["next"], shared)
+    wanted = wanted.select("next", "whole", "n", "kinds", "at.*")
     wanted = wanted.groupBy("a", "b").agg(F.collect_list(F.struct(*fields)).alias("phrases"))
 
     def cut(batches):
@@ -219,7 +238,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     few = few.repartition("next").sortWithinPartitions("next").mapInPandas(_sort_suffixes(run), RUNS)
     runs = settled.union(few).union(_grouped_suffixes(many, run))
     begin, end = (F.col("trigger") - F.col("begin")).alias("first"), (F.col("trigger") - F.col("end")).alias("last")
-    starts = parsed.select("a", "b", "trigger", "next", "whole").join(runs, ["next", "whole"])
+    starts = _join_evenly(parsed.select("a", "b", "trigger", "next", "whole"), runs, ["next", "whole"], known)
     return starts.groupBy("a", "b").agg(F.collect_set(F.struct(begin, end)).alias("runs"))
 
 

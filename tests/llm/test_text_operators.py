@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from flowlab.llm import chat, context_tree, decontaminate, licenses, packing, quality, repeats, secret_scan, simhash, token_counts
 
@@ -76,6 +77,30 @@ def test_chunks_of_long_texts_repeat_too(monkeypatch, docs):
     assert len(found[11]["kept"]) == 0 and found[9]["kept"] == b"one"
 
 
+def test_a_line_repeated_over_and_over_meets_in_several_tasks(spark, monkeypatch):
+    largest = {}
+
+    def measured(df, label):
+        largest[label] = max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect() or [{"count": 0}])
+        return store(df, label)
+
+    store = repeats.store
+    monkeypatch.setattr(repeats, "store", measured)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "a line over and over.\n" * 40_000), (2, "another text")], "doc_id long, text string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {r["doc_id"]: len(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {1: 0, 2: 12}
+    assert 0 < largest["phrases"] < 30_000  # of some 40,000
+
+
 def brute_print(text, n=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     if not words:
